@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,5 +35,9 @@ def rules_in_force(spark: SparkSession, base: str):
     return collect_rules(switched_on(table(spark, base, "check_rules")))
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    return f"{work_dir(spark)}/{name}"
+def output_path(spark: SparkSession, name: str, base: str | None = None) -> str:
+    """Folder of a job's output in the shared work folder, one per input base."""
+    if base is None:
+        return f"{work_dir(spark)}/{name}"
+    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{name}/{digest}"

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -53,9 +53,44 @@ def duck_rows(con, sql: str) -> Counter:
     return rows(con.execute(sql).fetchall())
 
 
+def _key(row):
+    return tuple("<float>" if isinstance(x, float) else repr(x) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: Counter, want: Counter) -> bool:
+    """Multiset equality with a relative tolerance on floating-point fields."""
+    if got == want:
+        return True
+    left = sorted(got.elements(), key=_key)
+    right = sorted(want.elements(), key=_key)
+    if len(left) != len(right):
+        return False
+    groups: dict = {}
+    for r in left:
+        groups.setdefault(_key(r), [[], []])[0].append(r)
+    for r in right:
+        groups.setdefault(_key(r), [[], []])[1].append(r)
+    for a, b in groups.values():
+        if len(a) != len(b):
+            return False
+        a.sort(key=repr)
+        b.sort(key=repr)
+        if not all(_close(x, y) for x, y in zip(a, b)):
+            return False
+    return True
+
+
 def assert_same(spark_df, con, sql: str) -> None:
     got, want = spark_rows(spark_df), duck_rows(con, sql)
-    if got != want:
+    if not same_rows(got, want):
         extra = list((got - want).elements())[:5]
         missing = list((want - got).elements())[:5]
         raise AssertionError(
