@@ -89,3 +89,11 @@ def collect_rules(rules: DataFrame) -> list[Rule]:
         for r in rows
         if r["item"] is not None and (r["lookback_minutes"] or 0) > 0
     ]
+
+
+def switched_on_items(check_rules: DataFrame) -> list[str]:
+    """Items named by switched-on rules (bounded like the rules themselves)."""
+    rows = switched_on(check_rules).select("item").distinct().limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} checked items")
+    return sorted(r["item"] for r in rows if r["item"] is not None)
