@@ -18,7 +18,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import bucket_start, is_finite, percent_text, ts
+from fleetlens.functions.columns import bucket_start, percent_text, ts
 from fleetlens.operators.checks import BUCKET_MINUTES, FINDING_COLUMNS, _pick
 from fleetlens.operators.points import dedupe_points
 from fleetlens.sources.rules import Rule
@@ -70,6 +70,13 @@ def replay_points(points: DataFrame, items: list[str], start: datetime, end: dat
     return dedupe_points(scoped)
 
 
+def _hit_of_rule(rule_id: int):
+    """Element function for ``transform``: tick index -> (rule_id, tick)."""
+    def hit(k: Column) -> Column:
+        return F.struct(F.lit(rule_id).alias("rule_id"), k.alias("tick"))
+    return hit
+
+
 def replay_thresholds(recent: DataFrame, rules: list[Rule], start: datetime, step: timedelta,
                       n: int) -> DataFrame:
     """Threshold findings per tick, one aggregation for all rules and ticks."""
@@ -80,8 +87,7 @@ def replay_thresholds(recent: DataFrame, rules: list[Rule], start: datetime, ste
         if r.by_tag:
             cond = cond & F.col("item_tag").isNotNull()
         ticks = tick_range(F.col("time"), start, step, r.lookback, n)
-        pairs.append(F.when(cond, F.transform(ticks, lambda k, i=i: F.struct(
-            F.lit(i).alias("rule_id"), k.alias("tick")))))
+        pairs.append(F.when(cond, F.transform(ticks, _hit_of_rule(i))))
     routed = recent.select(
         "host", "time", "item_value", "item_tag",
         F.explode(F.flatten(F.filter(F.array(*pairs), lambda a: a.isNotNull()))).alias("hit"),
