@@ -91,7 +91,8 @@ def latest_value_upsert_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB): the rule table evaluated at every tick of a series.
-def _replay_sql(start: str, end: str) -> str:
+def _replay_sql(start: str, end: str,
+                final: str = "SELECT * FROM absent UNION ALL SELECT * FROM thr") -> str:
     return f"""
 WITH ticks AS (
   SELECT unnest(generate_series(TIMESTAMPTZ '{start}+00', TIMESTAMPTZ '{end}+00',
@@ -129,7 +130,7 @@ absent AS (
   WHERE NOT EXISTS (SELECT 1 FROM beats b WHERE b.as_of = t.as_of AND b.section = r.section
                     AND b.host = i.hostname)
 )
-SELECT * FROM absent UNION ALL SELECT * FROM thr
+{final}
 """
 
 

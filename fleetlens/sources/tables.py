@@ -35,3 +35,12 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: i
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path)
+
+
+def stream_table_file(spark: SparkSession, base: str, name: str,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet file(s) of one table found directly under ``base``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(base)
