@@ -310,3 +310,15 @@ FROM metric_points
 WHERE item NOT IN (SELECT item FROM check_rules WHERE use_yn = 'use' AND item IS NOT NULL)
 GROUP BY item
 """
+
+
+def disk_fault_risk_model_job(spark, base):
+    from fleetlens.operators.models import disk_fault_risk_model
+
+    return disk_fault_risk_model(_points(spark, base), utc("2024-05-06 09:40:00"))
+
+
+def host_profile_clusters_job(spark, base):
+    from fleetlens.operators.models import host_profile_clusters
+
+    return host_profile_clusters(_points(spark, base))
