@@ -19,14 +19,21 @@ DEFAULT_LOOKBACK_SECONDS = 10 * 60
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Wire fields of every record, with the parsed value and event time."""
-    f = split_wire(F.col("value"))
-    return lines.select(
+    """Wire fields of every record, with the parsed value and event time.
+
+    The split is bound once through a one-element ``inline``: filters on the
+    fields cannot be rewritten below a generator, so the CSV parse is not
+    repeated for every field a later predicate references.
+    """
+    bound = lines.select(
         "topic_partition", "topic_offset", "ingest_time", "value",
-        f["module"].alias("module"), f["host"].alias("host"), f["item"].alias("item"),
-        f["item_tag"].alias("item_tag"),
-        parse_number(f["item_value"]).alias("item_value"),
-        parse_event_time(f["event_time"]).alias("event_time"),
+        F.inline(F.array(split_wire(F.col("value")))),
+    )
+    return bound.select(
+        "topic_partition", "topic_offset", "ingest_time", "value", "module", "host", "item",
+        "item_tag",
+        parse_number(F.col("item_value")).alias("item_value"),
+        parse_event_time(F.col("event_time")).alias("event_time"),
     )
 
 

@@ -23,9 +23,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A Parquet file is split only at row-group boundaries, so a small table
+    written as one row group is read by one task.  On a cluster reading large
+    tables the scan already has many more partitions than cores and nothing is
+    added; filters and column pruning still reach the scan below the
+    round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one fleet table with its declared schema (no inference pass)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)))
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None
