@@ -41,14 +41,18 @@ def _touched(batch: DataFrame, columns: list[str]) -> list[tuple]:
     return [tuple(r) for r in rows]
 
 
-def _partition_filter(columns: list[str], values: list[tuple]):
-    cond = F.lit(False)
-    for v in values:
-        one = F.lit(True)
-        for c, x in zip(columns, v):
-            one = one & (F.col(c) == F.lit(x))
-        cond = cond | one
-    return cond
+def _in_partitions(spark: SparkSession, table: DataFrame, touched: list[tuple]) -> DataFrame:
+    """Rows of ``table`` in the touched (item, date) partitions.
+
+    The item and date lists prune the scan to a superset of folders; a
+    semi-join with the touched pairs (at most MAX_TOUCHED_PARTITIONS small
+    rows, so broadcasting them is bounded) keeps exactly the touched ones.
+    """
+    items = sorted({t[0] for t in touched})
+    dates = sorted({t[1] for t in touched})
+    keys = spark.createDataFrame(touched, "item STRING, date DATE")
+    pruned = table.where(F.col("item").isin(items) & F.col("date").isin(dates))
+    return pruned.join(F.broadcast(keys), ["item", "date"], "left_semi")
 
 
 def merge_points(spark: SparkSession, batch: DataFrame, path: str) -> None:
@@ -60,7 +64,7 @@ def merge_points(spark: SparkSession, batch: DataFrame, path: str) -> None:
     existing = _read_or_none(spark, STORE_COLUMNS, path)
     combined = incoming
     if existing is not None:
-        old = existing.where(_partition_filter(["item", "date"], touched))
+        old = _in_partitions(spark, existing, touched)
         combined = old.select(*POINT_COLUMNS, "date").unionByName(incoming)
     merged = dedupe_points(combined.drop("date"))
     merged = with_date(merged).checkpoint()

@@ -21,7 +21,7 @@ from fleetlens.operators.replay import findings_over_time, tick_count
 from fleetlens.operators.store import read_points
 from fleetlens.operators.upsert import merge_points
 from fleetlens.sources.rules import Rule
-from fleetlens.streaming.clock import tick_folder
+from fleetlens.streaming.clock import tick_label
 from fleetlens.streaming.runner import latest_marker, write_marker
 
 
@@ -55,9 +55,10 @@ class WindowBreaches:
         empty_inventory = spark.createDataFrame([], "hostname STRING")
         found = findings_over_time(points, empty_inventory, self.rules, pending[0],
                                    pending[-1], self.step)
-        for t in pending:
-            found.where(F.col("as_of") == F.lit(t).cast("timestamp")).write.mode(
-                "overwrite").parquet(f"{self.out}/{tick_folder(t)}")
+        # One write for all final ticks: each tick lands in its own folder and
+        # only those folders are replaced, so the replay runs once per batch.
+        (found.withColumn("tick", tick_label(F.col("as_of"))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("tick").parquet(self.out))
         write_marker(spark, self.done, int(pending[-1].timestamp()))
 
     def start_query(self, points: DataFrame, checkpoint: str,

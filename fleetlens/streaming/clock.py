@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,6 +41,11 @@ def tick_folder(tick: datetime) -> str:
     return "as_of=" + tick.strftime("%Y%m%dT%H%M%SZ")
 
 
+def tick_label(tick: Column) -> Column:
+    """A tick column rendered like the label of ``tick_folder`` (UTC session)."""
+    return F.date_format(tick, "yyyyMMdd'T'HHmmss'Z'")
+
+
 def evaluate_on_clock(spark: SparkSession, evaluate: Callable[[datetime], DataFrame],
                       out_path: str, checkpoint: str, start: datetime, end: datetime,
                       step: timedelta, trigger_seconds: float = 0) -> StreamingQuery:
