@@ -61,3 +61,16 @@ def merge_history(history: DataFrame, evaluation: DataFrame) -> DataFrame:
         F.sum("times_seen").alias("times_seen"),
         F.max_by("last_time", F.struct("last_seen", "last_time")).alias("last_time"),
     )
+
+
+def findings_rollup(findings: DataFrame, roles: DataFrame) -> DataFrame:
+    """Findings per evaluation time, host role and check, for dashboards.
+
+    ``roles`` holds one ``hostname, role`` row per listed host; hosts missing
+    from it count under a null role.  ``findings`` counts finding rows,
+    ``hosts`` the distinct hosts among them.  Both counts aggregate partially
+    before the shuffle, so a role holding most of the fleet is no hot task.
+    """
+    joined = findings.join(roles, findings["host"] == roles["hostname"], "left")
+    return joined.groupBy("as_of", "role", "subject").agg(
+        F.count(F.lit(1)).alias("findings"), F.count_distinct("host").alias("hosts"))

@@ -12,6 +12,7 @@ from fleetlens.operators import history, replay, upsert
 from fleetlens.plans.checks import DEDUPED_POINTS_SQL, INVENTORY_SQL, HEALTH_SUMMARY_SQL, health_summary_frame
 from fleetlens.plans.common import (AS_OF, REPLAY_END, REPLAY_START, STEP, inventory,
                                     output_path, rules_in_force, table)
+from fleetlens.sources.inventory import host_roles
 
 SUBJECTS = ["check_server", "disk", "fs_usage", "inode_usage", "ce_cnt", "zombie_cnt"]
 
@@ -63,6 +64,12 @@ def findings_history_merge_job(spark: SparkSession, base: str) -> DataFrame:
     return current
 
 
+def fleet_findings_rollup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Findings per evaluation time, host role and check over the replay."""
+    return history.findings_rollup(replay_frame(spark, base, REPLAY_START, REPLAY_END),
+                                   host_roles(table(spark, base, "inventory_lines")))
+
+
 # Batches of the current-value merge, newest first, so late old points arrive
 # after newer ones and must not win.
 UPSERT_BATCHES = [
@@ -197,3 +204,36 @@ SELECT host,
        count(*) AS total
 FROM ({HEALTH_SUMMARY_SQL}) s GROUP BY host
 """
+
+# Reference SQL (DuckDB): one role per listed host, then counts over the replay.
+HOST_ROLES_SQL = r"""
+WITH lines AS (
+  SELECT file, line_no, split_part(text, '#', 1) AS text
+  FROM inventory_lines WHERE trim(split_part(text, '#', 1)) <> ''
+), parsed AS (
+  SELECT file, line_no,
+         list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                     THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields,
+         row_number() OVER (PARTITION BY file ORDER BY line_no) AS rn
+  FROM lines
+), headers AS (
+  SELECT file, list_position(fields, 'hostname') AS hpos, list_position(fields, 'role') AS rpos
+  FROM parsed WHERE rn = 1
+), records AS (
+  SELECT p.fields[h.hpos] AS hostname,
+         CASE WHEN h.rpos > 0 THEN p.fields[h.rpos] END AS role
+  FROM parsed p JOIN headers h USING (file)
+  WHERE p.rn > 1 AND h.hpos IS NOT NULL AND h.hpos > 0
+)
+SELECT hostname, min(NULLIF(role, '')) AS role FROM records
+WHERE hostname IS NOT NULL AND hostname <> '' GROUP BY hostname
+"""
+
+FLEET_FINDINGS_ROLLUP_SQL = f"""
+WITH f AS ({FINDINGS_OVER_TIME_SQL}),
+r AS ({HOST_ROLES_SQL})
+SELECT f.as_of, r.role, f.subject, count(*) AS findings, count(DISTINCT f.host) AS hosts
+FROM f LEFT JOIN r ON f.host = r.hostname
+GROUP BY f.as_of, r.role, f.subject
+"""

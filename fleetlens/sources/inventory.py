@@ -1,4 +1,4 @@
-"""Inventory CSV files, given one row per physical line, to host names."""
+"""Inventory CSV files, given one row per physical line, to host records."""
 
 from __future__ import annotations
 
@@ -21,31 +21,55 @@ def csv_fields(text: Column) -> Column:
     )
 
 
-def load_inventory(inventory_lines: DataFrame, column: str = "hostname") -> DataFrame:
-    """One row per inventory record: ``file, line_no, hostname``.
+def inventory_records(inventory_lines: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per inventory record: ``file, line_no`` and the named columns.
 
     Comments run from the first '#' to the end of the line; blank lines are
     skipped; the first remaining line of each file is its header and names the
-    columns, so files may order them differently.  Names are kept exactly as
-    written (no trimming, case kept); records without a name are dropped.
+    columns, so files may order them differently.  Values are kept exactly as
+    written (no trimming, case kept); a column missing from a file's header is
+    null in that file's records.
     """
     lines = (
         inventory_lines.select(
             "file", "line_no", F.substring_index("text", "#", 1).alias("text")
         ).where(F.trim("text") != "")
     )
+    header = csv_fields(F.min_by("text", "line_no"))
     headers = lines.groupBy("file").agg(
         F.min("line_no").alias("header_line"),
-        F.min_by("text", "line_no").alias("header"),
-    ).select(
-        "file", "header_line",
-        F.array_position(csv_fields(F.col("header")), column).alias("position"),
+        *[F.array_position(header, c).alias(f"_pos_{c}") for c in columns],
     )
-    records = lines.join(headers, "file").where(
-        (F.col("line_no") > F.col("header_line")) & (F.col("position") > 0)
-    )
-    name = F.try_element_at(csv_fields(F.col("text")), F.col("position").cast("int"))
+    records = lines.join(headers, "file").where(F.col("line_no") > F.col("header_line"))
+    fields = csv_fields(F.col("text"))
+
+    def value(c: str) -> Column:
+        pos = F.col(f"_pos_{c}").cast("int")
+        return F.when(pos > 0, F.try_element_at(fields, pos))
+
+    return records.select("file", "line_no", *[value(c).alias(c) for c in columns])
+
+
+def load_inventory(inventory_lines: DataFrame, column: str = "hostname") -> DataFrame:
+    """One row per inventory record: ``file, line_no, hostname``.
+
+    The host name is the header-named ``column``; records without a name are
+    dropped (see ``inventory_records`` for the line format).
+    """
     return (
-        records.select("file", "line_no", name.alias("hostname"))
+        inventory_records(inventory_lines, [column])
+        .select("file", "line_no", F.col(column).alias("hostname"))
         .where(F.col("hostname").isNotNull() & (F.col("hostname") != ""))
     )
+
+
+def host_roles(inventory_lines: DataFrame) -> DataFrame:
+    """``hostname, role``: one row per listed host.
+
+    A host listed more than once takes the smallest non-empty role among its
+    records (null if none names one), so repeated lines never duplicate it.
+    """
+    records = inventory_records(inventory_lines, ["hostname", "role"]).where(
+        F.col("hostname").isNotNull() & (F.col("hostname") != ""))
+    role = F.when(F.col("role") != "", F.col("role"))
+    return records.groupBy("hostname").agg(F.min(role).alias("role"))

@@ -12,6 +12,7 @@ CASES = [
     ("findings_by_host", f.findings_by_host_job, f.FINDINGS_BY_HOST_SQL),
     ("findings_history_merge", f.findings_history_merge_job, f.FINDINGS_HISTORY_MERGE_SQL),
     ("latest_value_upsert", f.latest_value_upsert_job, f.LATEST_VALUE_UPSERT_SQL),
+    ("fleet_findings_rollup", f.fleet_findings_rollup_job, f.FLEET_FINDINGS_ROLLUP_SQL),
 ]
 
 
