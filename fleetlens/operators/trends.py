@@ -191,6 +191,34 @@ def fs_fill_forecast(points: DataFrame, as_of: datetime, min_points: int = 10,
                        hours.alias("hours_to_full"))
 
 
+def mount_fill_alerts(points: DataFrame, as_of: datetime,
+                      horizon: timedelta = timedelta(hours=24),
+                      lookback: timedelta = timedelta(hours=1), min_points: int = 10,
+                      item: str = "fs_usage") -> DataFrame:
+    """Findings for mounts whose recent usage trend reaches 100% within ``horizon``.
+
+    The trend is the least-squares fit of the mount's readings in
+    ``(as_of - lookback, as_of]``; the bounded window keeps the scan and the
+    per-mount state to recent points however long the history is.  Rows have
+    the findings columns, so they union with the health summary: subject
+    ``fs_fill``, the mount's latest reading time, ``item_value`` the hours
+    until full (0 when the fit is already at or over 100%), the mount as tag.
+    """
+    series = tagged_usage(points.where(in_window(F.col("time"), as_of, lookback)), [item])
+    t = (F.unix_micros("time") - F.unix_micros(ts(as_of))) / MICROS_PER_HOUR
+    fits = series.groupBy("host", "item_tag").agg(
+        F.count(F.lit(1)).alias("points"), F.max("time").alias("time"),
+        F.regr_slope(F.col("item_value"), t).alias("b"),
+        F.regr_intercept(F.col("item_value"), t).alias("a"),
+    ).where((F.col("points") >= min_points) & F.col("b").isNotNull())
+    a, b = F.col("a"), F.col("b")
+    hours = F.when(a >= 1, F.lit(0.0)).when(b > FLAT_SLOPE, (1 - a) / b)
+    alerts = fits.select("host", "time", "item_tag", hours.alias("item_value")).where(
+        F.col("item_value") <= horizon / timedelta(hours=1))
+    return alerts.select(F.lit("fs_fill").alias("subject"), "host", "time", "item_value",
+                         "item_tag", F.lit(None).cast("string").alias("value_text"))
+
+
 def usage_anomalies(points: DataFrame, window: timedelta = timedelta(minutes=30),
                     min_history: int = 5, z: float = 4.0,
                     items: tuple[str, ...] = ("fs_usage", "inode_usage")) -> DataFrame:

@@ -69,6 +69,10 @@ def fs_fill_forecast_job(spark, base):
     return trends.fs_fill_forecast(_points(spark, base), AS_OF)
 
 
+def mount_fill_alerts_job(spark, base):
+    return trends.mount_fill_alerts(_points(spark, base), AS_OF)
+
+
 def usage_anomalies_job(spark, base):
     return trends.usage_anomalies(_points(spark, base))
 
@@ -238,6 +242,25 @@ SELECT host, item_tag, points, b AS slope_per_hour, a AS current_fit,
 FROM f WHERE points >= 10 AND b IS NOT NULL AND NOT isnan(b)
 """
 
+MOUNT_FILL_ALERTS_SQL = f"""
+WITH f AS (
+  SELECT host, item_tag, count(*) AS points, max(time) AS last_time,
+         regr_slope(item_value, (epoch_us(time) - epoch_us({_NOW})) / 3.6e9) AS b,
+         regr_intercept(item_value, (epoch_us(time) - epoch_us({_NOW})) / 3.6e9) AS a
+  FROM {_DEDUPED} d
+  WHERE item = 'fs_usage' AND item_tag IS NOT NULL
+    AND time > {_NOW} - INTERVAL 60 MINUTE AND time <= {_NOW}
+  GROUP BY host, item_tag
+), h AS (
+  SELECT host, item_tag, last_time,
+         CASE WHEN a >= 1 THEN 0.0 WHEN b > 1e-12 THEN (1 - a) / b END AS hours
+  FROM f WHERE points >= 10 AND b IS NOT NULL AND NOT isnan(b)
+)
+SELECT 'fs_fill' AS subject, host, last_time AS time, hours AS item_value, item_tag,
+       CAST(NULL AS VARCHAR) AS value_text
+FROM h WHERE hours IS NOT NULL AND hours <= 24
+"""
+
 USAGE_ANOMALIES_SQL = f"""
 WITH s AS (
   SELECT host, item, item_tag, time, item_value,

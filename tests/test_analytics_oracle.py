@@ -19,6 +19,7 @@ CASES = [
     ("top_full_mounts", a.top_full_mounts_job, a.TOP_FULL_MOUNTS_SQL),
     ("usage_growth", a.usage_growth_job, a.USAGE_GROWTH_SQL),
     ("fs_fill_forecast", a.fs_fill_forecast_job, a.FS_FILL_FORECAST_SQL),
+    ("mount_fill_alerts", a.mount_fill_alerts_job, a.MOUNT_FILL_ALERTS_SQL),
     ("usage_anomalies", a.usage_anomalies_job, a.USAGE_ANOMALIES_SQL),
     ("approx_usage_percentiles", a.approx_usage_percentiles_job, a.APPROX_USAGE_PERCENTILES_SQL),
     ("load_inventory", a.load_inventory_job, a.LOAD_INVENTORY_SQL),
