@@ -147,3 +147,19 @@ def health_summary(points: DataFrame, inventory: DataFrame, rules: list[Rule],
     if not parts:
         return empty_findings(spark)
     return reduce(lambda a, b: a.unionByName(b), parts).select(*FINDING_COLUMNS)
+
+
+def report_order(findings: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Findings sorted for a printed report: by check in the order of ``rules``,
+    then host, value (numerically) and mount.
+
+    A global sort (sampled range partitioning), so it stays distributed; only
+    the final presentation needs it, the findings table itself has no order.
+    Subjects not among ``rules`` come last.
+    """
+    rank = F.lit(len(rules))
+    for i, rule in reversed(list(enumerate(rules))):
+        rank = F.when(F.col("subject") == rule.subject, F.lit(i)).otherwise(rank)
+    return findings.orderBy(rank, F.col("host").asc_nulls_first(),
+                            F.col("item_value").asc_nulls_first(),
+                            F.col("item_tag").asc_nulls_first())

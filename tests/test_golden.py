@@ -190,3 +190,14 @@ def test_no_new_lines_after_advancing(spark):
     base = data_dir("odd")
     lines, offsets = read_table(spark, base, "log_lines"), read_table(spark, base, "log_offsets")
     assert logs.new_log_lines(lines, logs.advance_log_offsets(lines, offsets)).count() == 0
+
+
+def test_report_order_follows_rules_then_keys(spark):
+    got = checks.report_order(
+        checks.health_summary(_points(spark), _inventory(spark), list(DEFAULT_RULES), AS_OF),
+        list(DEFAULT_RULES)).collect()
+    rank = {r.subject: i for i, r in enumerate(DEFAULT_RULES)}
+    keys = [(rank[r["subject"]], r["host"], r["item_value"] if r["item_value"] is not None
+             else float("-inf"), r["item_tag"] or "") for r in got]
+    assert keys == sorted(keys)
+    assert got[0]["subject"] == "check_server"
