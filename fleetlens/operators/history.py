@@ -68,9 +68,13 @@ def findings_rollup(findings: DataFrame, roles: DataFrame) -> DataFrame:
 
     ``roles`` holds one ``hostname, role`` row per listed host; hosts missing
     from it count under a null role.  ``findings`` counts finding rows,
-    ``hosts`` the distinct hosts among them.  Both counts aggregate partially
-    before the shuffle, so a role holding most of the fleet is no hot task.
+    ``hosts`` the distinct hosts among them.  Findings are counted per host
+    before the join, so a host with many mounts (or a role holding most of
+    the fleet) sends one row per tick and check through the join, not one
+    per finding; the final counts aggregate partially before the shuffle.
     """
-    joined = findings.join(roles, findings["host"] == roles["hostname"], "left")
+    per_host = findings.groupBy("as_of", "subject", "host").agg(
+        F.count(F.lit(1)).alias("n"))
+    joined = per_host.join(roles, per_host["host"] == roles["hostname"], "left")
     return joined.groupBy("as_of", "role", "subject").agg(
-        F.count(F.lit(1)).alias("findings"), F.count_distinct("host").alias("hosts"))
+        F.sum("n").alias("findings"), F.count("host").alias("hosts"))
