@@ -113,12 +113,15 @@ def replay_silent(recent: DataFrame, inventory: DataFrame, rule: Rule, start: da
         "host", bucket_start(F.col("time"), BUCKET_MINUTES).alias("bucket"),
         F.explode(tick_range(F.col("time"), start, step, rule.lookback, n)).alias("tick"),
     )
+    # One row per host and tick, combined map-side: a host reporting hundreds
+    # of mounts is no hot key in the join and grouping below.
+    latest = beats.groupBy("host", "tick").agg(F.max("bucket").alias("bucket"))
     listed = inventory.select(F.col("hostname").alias("host")).distinct()
     # Per tick, the latest bucket among listed reporting hosts: at most n rows.
-    stamps = beats.join(listed, "host", "left_semi").groupBy("tick").agg(
+    stamps = latest.join(listed, "host", "left_semi").groupBy("tick").agg(
         F.max("bucket").alias("time")
     )
-    reported = beats.groupBy("host").agg(F.collect_set("tick").alias("ticks"))
+    reported = latest.groupBy("host").agg(F.collect_set("tick").alias("ticks"))
     records = inventory.join(reported, inventory["hostname"] == reported["host"], "left")
     missing = F.filter(
         F.sequence(F.lit(0), F.lit(n - 1)),
