@@ -55,9 +55,10 @@ def _run_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 
 @dataclass
 class Words:
-    """Words of consecutive texts; text ``i`` has the words ``first[i]`` to ``first[i + 1]``."""
+    """Words of the texts ``data[at[i]:at[i + 1]]``, which have the words from ``first[i]`` on."""
 
     data: np.ndarray
+    at: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
@@ -100,7 +101,7 @@ def find_words(data: np.ndarray, at: np.ndarray) -> Words:
     begins[bound] = word[1 + bound]
     ends[bound - 1] = word[bound]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(data, start, end, np.searchsorted(start, at),
+    return Words(data, at, start, end, np.searchsorted(start, at),
                  mix(_run_hashes(_BYTE_CODE[data], start, end)))
 
 
