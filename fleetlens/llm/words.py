@@ -74,6 +74,10 @@ class Words:
         start = np.arange(max(0, len(self.hash) - n + 1))
         return mix(_run_hashes(self.hash, start, start + n), n + 1000 * seed)
 
+    def text_hashes(self) -> np.ndarray:
+        """Hash of all words of each text."""
+        return mix(_run_hashes(self.hash, self.first[:-1], self.first[1:]), -1)
+
     def has_window(self, n: int) -> np.ndarray:
         """Whether the ``n`` words from each one of ``window_hashes(n)`` lie in one text."""
         start = np.arange(max(0, len(self.hash) - n + 1))
