@@ -45,7 +45,7 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _run_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def run_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A polynomial hash of ``codes[start:end]`` for every pair of bounds."""
     power, inverse = _power_tables(len(codes) + 1)
     total = np.zeros(len(codes) + 1, np.uint64)
@@ -64,6 +64,10 @@ class Words:
     first: np.ndarray
     hash: np.ndarray
 
+    def byte_codes(self) -> np.ndarray:
+        """A random number for each byte, to hash runs of bytes with."""
+        return _BYTE_CODE[self.data]
+
     @property
     def text_of(self) -> np.ndarray:
         """The text that each word belongs to."""
@@ -72,11 +76,11 @@ class Words:
     def window_hashes(self, n: int, seed: int = 0) -> np.ndarray:
         """Hash of the ``n`` words from each word on, for words followed by enough others."""
         start = np.arange(max(0, len(self.hash) - n + 1))
-        return mix(_run_hashes(self.hash, start, start + n), n + 1000 * seed)
+        return mix(run_hashes(self.hash, start, start + n), n + 1000 * seed)
 
     def text_hashes(self) -> np.ndarray:
         """Hash of all words of each text."""
-        return mix(_run_hashes(self.hash, self.first[:-1], self.first[1:]), -1)
+        return mix(run_hashes(self.hash, self.first[:-1], self.first[1:]), -1)
 
     def has_window(self, n: int) -> np.ndarray:
         """Whether the ``n`` words from each one of ``window_hashes(n)`` lie in one text."""
@@ -106,7 +110,7 @@ def find_words(data: np.ndarray, at: np.ndarray) -> Words:
     ends[bound - 1] = word[bound]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     return Words(data, at, start, end, np.searchsorted(start, at),
-                 mix(_run_hashes(_BYTE_CODE[data], start, end)))
+                 mix(run_hashes(_BYTE_CODE[data], start, end)))
 
 
 def slices(at: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
