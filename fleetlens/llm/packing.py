@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from fleetlens.llm.pretokens import TextEncoder
+from fleetlens.llm.pretokens import tokenizer_encoder
 from fleetlens.llm.storage import saved, table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -33,11 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True  # their strings in a text are ordinary text
-        encoder = TextEncoder(lambda part: model.encode(part, add_special_tokens=False).ids)
+        encoder = tokenizer_encoder(tokenizer)
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 some = batch.slice(low, 1000)

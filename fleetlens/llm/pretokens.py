@@ -8,11 +8,13 @@ can be cut there and each distinct part encoded once.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split a text: contractions, letters, numbers, other signs, space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -55,6 +57,26 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(parts), np.int32)
 
 
+def tokenizer_encoder(tokenizer: str) -> TextEncoder:
+    """An encoder from the JSON text of a byte-level tokenizer, without special tokens."""
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_str(tokenizer)
+    model.encode_special_tokens = True  # their strings in a text are ordinary text
+    return TextEncoder(lambda part: model.encode(part, add_special_tokens=False).ids)
+
+
+def token_count(text: Column, tokenizer: str) -> Column:
+    """Number of tokens of each text; null counts as empty."""
+    @F.arrow_udf("long")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = tokenizer_encoder(tokenizer)
+        for texts in batches:
+            yield pa.array([len(encoder(t.as_py() or "")) for t in texts], pa.int64())
+
+    return counted(text)
+
+
 def list_array(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """Arrow lists from numpy rows, without Python objects for their values."""
     offsets = np.zeros(len(rows) + 1, np.int32)

@@ -15,6 +15,7 @@ _KINDS = {
     "capitals": (_BYTES >= ord("A")) & (_BYTES <= ord("Z")),
     "digits": (_BYTES >= ord("0")) & (_BYTES <= ord("9")),
     "symbols": np.isin(_BYTES, list(SYMBOLS)),
+    "bars": _BYTES == ord("|"),
     "shouts": _BYTES == ord("!"),
     "stops": np.isin(_BYTES, list(b".,;:?")),
     "lines": _BYTES == ord("\n"),

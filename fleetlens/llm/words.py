@@ -99,10 +99,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0]:at[-1]], at - at[0]
 
 
-def find_words(data: np.ndarray, at: np.ndarray) -> Words:
-    """Words of the texts ``data[at[i]:at[i + 1]]``."""
+def find_words(data: np.ndarray, at: np.ndarray, in_word: np.ndarray = _IS_WORD) -> Words:
+    """Words of the texts ``data[at[i]:at[i + 1]]``; ``in_word`` tells which bytes they have."""
     word = np.zeros(len(data) + 2, bool)
-    word[1:-1] = _IS_WORD[data]
+    word[1:-1] = in_word[data]
     begins = word[1:-1] & ~word[:-2]
     ends = word[1:-1] & ~word[2:]
     bound = at[(at > 0) & (at < len(data))]
