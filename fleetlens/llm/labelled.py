@@ -35,22 +35,22 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_ou
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
-def with_score(docs: DataFrame, score: Callable[[], Callable[[pa.Array], np.ndarray]]
-               ) -> DataFrame:
-    """Add ``score`` to the rows; it replaces a column of that name.
+def scored(text: Column, score: Callable[[], Callable[[pa.Array], np.ndarray]]) -> Column:
+    """The score of each text; null counts as empty.
 
     ``score`` runs once a task and returns the function that scores an Arrow array of texts.
     """
     @F.arrow_udf("double")
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of_texts = score()
         for texts in batches:
             yield pa.array(of_texts(texts), pa.float64())
 
-    return docs.withColumn("score", scored(F.coalesce(docs["text"], F.lit(""))))
+    return of_batches(F.coalesce(text, F.lit("")))
 
 
-def report(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
-    """Id, fold, score and decision of scored documents."""
-    return docs.select("doc_id", (fold(F.col("doc_id"), folds) == held_out).alias("held_out"),
-                       "score", (F.col("score") >= DECISION).cast("int").alias("predicted"))
+def report(docs: DataFrame, score: Column, folds: int, held_out: int) -> DataFrame:
+    """Id, fold, score and decision of each document."""
+    return docs.select("doc_id", score.alias("score")).select(
+        "doc_id", (fold(F.col("doc_id"), folds) == held_out).alias("held_out"), "score",
+        (F.col("score") >= DECISION).cast("int").alias("predicted"))

@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetlens.llm.boosting import fit_trees
-from fleetlens.llm.labelled import FITTED_DOCUMENTS, labelled, report, with_score
+from fleetlens.llm.labelled import FITTED_DOCUMENTS, labelled, report, scored
 from fleetlens.llm.spans import Counts, Lines, seen_before, share
 from fleetlens.llm.storage import table
 from fleetlens.llm.words import word_slices
@@ -41,8 +41,8 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros((0, 13))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, most: int = FITTED_DOCUMENTS) -> DataFrame:
-    """Add ``score``, the probability that a document is marked as of good quality.
+def quality(docs: DataFrame, labels: DataFrame, most: int = FITTED_DOCUMENTS) -> Column:
+    """The probability that a document of ``docs`` is marked as of good quality.
 
     The trees learn from up to ``most`` labelled documents outside the held-out fold.  Null
     texts score as empty ones.  Without labels every document scores 0.5.
@@ -58,10 +58,10 @@ def with_quality(docs: DataFrame, labels: DataFrame, most: int = FITTED_DOCUMENT
         measure, "x array<double>, label int").toArrow()
     x = known["x"].combine_chunks().flatten().to_numpy().reshape(-1, 13)
     trees = fit_trees(x, known["label"].to_numpy())
-    return with_score(docs, lambda: lambda texts: trees.predict(statistics(texts)))
+    return scored(docs["text"], lambda: lambda texts: trees.predict(statistics(texts)))
 
 
 def scored_documents(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document."""
     docs, labels = table(spark, base, "documents"), table(spark, base, "labels")
-    return report(with_quality(docs, labels), FOLDS, HELD_OUT)
+    return report(docs, quality(docs, labels), FOLDS, HELD_OUT)

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.labelled import FITTED_DOCUMENTS, labelled, report, with_score
+from fleetlens.llm.labelled import FITTED_DOCUMENTS, labelled, report, scored
 from fleetlens.llm.storage import saved, table
 from fleetlens.llm.words import Words, find_words, mix, run_hashes, slices, text_bytes
 
@@ -210,17 +210,17 @@ def fit_toxicity(texts: DataFrame) -> ToxicForms:
     return ToxicForms(known, weight, float(learned[-1]))
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame, most: int = FITTED_DOCUMENTS) -> DataFrame:
-    """Add ``score``, the probability that a document is marked as toxic.
+def toxicity(docs: DataFrame, labels: DataFrame, most: int = FITTED_DOCUMENTS) -> Column:
+    """The probability that a document of ``docs`` is marked as toxic.
 
     Up to ``most`` labelled documents outside the held-out fold are learned from.  Null texts
     score as empty ones.  Without labels every document scores 0.5.
     """
     model = fit_toxicity(labelled(docs, labels, "toxic", FOLDS, HELD_OUT, most))
-    return with_score(docs, lambda: model.predict)
+    return scored(docs["text"], lambda: model.predict)
 
 
 def scored_documents(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document."""
     docs, labels = table(spark, base, "documents"), table(spark, base, "labels")
-    return report(with_toxicity(docs, labels), FOLDS, HELD_OUT)
+    return report(docs, toxicity(docs, labels), FOLDS, HELD_OUT)
