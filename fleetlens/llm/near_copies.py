@@ -6,14 +6,15 @@ consistent weighted sampling picks shingles so that two documents share a pick a
 their weighted Jaccard similarity says.  Documents that share a band of picks are compared
 exactly.
 
-Within a band's group every document is compared with the one of the smallest id.  Those that
-pass are connected; only those that fail are compared with the rest of the group.  So a large
-group of near copies takes few comparisons, and none that could connect it is left out.
+Within a band's group every document is compared with the one of the smallest id, and those that
+pass are connected to it.  The others are compared with a few connected ones.  What is still open
+then meets the whole group in tiles, by its picks first.  So a large group of near copies takes
+few comparisons, and none that could connect it is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,12 @@ from fleetlens.llm.words import Words, mix, word_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Two documents of similarity 0.8 share no band with a probability of 0.0008.
-BANDS, BAND_PICKS = 10, 3
+#: Two documents of similarity 0.8 share no band with a probability of 0.0006.
+BANDS, BAND_PICKS = 14, 4
+#: Similar documents share fewer of their picks with a probability of about 0.000004.
+LEAST_SHARED = 0.55
+#: About how many connected ones an open document meets first, and how many a tile holds.
+MET_FIRST, TILE_DOCUMENTS = 16, 2048
 #: From this share of all documents on, a shingle weighs less, down to the least weight.
 COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
 #: Slices of text whose shingles are counted together, and the share reported of them.
@@ -138,7 +143,7 @@ class Sampler:
 
 
 def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``id``, ``digest``, total ``weight`` and the ``bands`` of each document."""
+    """``id``, ``digest``, total ``weight``, a byte of each pick, and the ``bands`` of a document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = Sampler(BANDS * BAND_PICKS)
@@ -149,8 +154,11 @@ def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
                 rows = np.unique(text)
                 size = np.zeros(high - low, np.int64)
                 bands = np.zeros(0, np.uint64)
+                signs = np.zeros((high - low, BANDS * BAND_PICKS), np.uint8)
                 if len(rows):
-                    picks = sample(text, shingle, weight).reshape(-1, BANDS, BAND_PICKS)
+                    picks = sample(text, shingle, weight)
+                    signs[rows] = picks.astype(np.uint8)
+                    picks = picks.reshape(-1, BANDS, BAND_PICKS)
                     bands = np.full(picks.shape[:2], 1, np.uint64) * np.arange(
                         BANDS, dtype=np.uint64)
                     for k in range(BAND_PICKS):
@@ -160,12 +168,12 @@ def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
                 total = np.bincount(text, weight, high - low)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
-                     pa.array(total), pa.ListArray.from_arrays(
+                     pa.array(total), pa.array([r.tobytes() for r in signs]), pa.ListArray.from_arrays(
                          pa.array(at), pa.array(bands.reshape(-1).view(np.int64)))],
-                    names=["id", "digest", "weight", "bands"])
+                    names=["id", "digest", "weight", "picks", "bands"])
 
     return texts.select("id", "digest", "text").mapInArrow(
-        sketch, "id long, digest string, weight double, bands array<long>")
+        sketch, "id long, digest string, weight double, picks binary, bands array<long>")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray],
@@ -203,6 +211,103 @@ def similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.nda
         compare, "a long, b long, similar boolean")
 
 
+def band_members(distinct: DataFrame) -> DataFrame:
+    """Each text in every group of texts that share a band, with the group's first and size."""
+    bands = distinct.select("id", "weight", "picks", F.explode("bands").alias("band"))
+    groups = bands.groupBy("band").agg(F.min(F.struct("id", "weight", "picks")).alias("first"),
+                                       F.count("*").alias("n")).where("n > 1")
+    return saved(bands.join(groups, "band"), "band-members")
+
+
+def signs(picks: pa.Array) -> np.ndarray:
+    """One row of bytes for each document's picks."""
+    return np.frombuffer(b"".join(picks.to_pylist()), np.uint8).reshape(len(picks), -1)
+
+
+def sharing_picks(pairs: DataFrame) -> DataFrame:
+    """Pairs whose ``picks`` and ``other_picks`` agree often enough, without these columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = signs(batch["picks"]) == signs(batch["other_picks"])
+            yield batch.drop_columns(["picks", "other_picks"]).filter(
+                pa.array(alike.mean(axis=1) >= LEAST_SHARED))
+
+    return pairs.mapInArrow(keep, pairs.drop("picks", "other_picks").schema)
+
+
+def tile_pairs(key: tuple, rows: pa.Table) -> pa.Table:
+    """Pairs between two tiles of a group that share enough picks; one at least is open."""
+    rows = rows.sort_by("id")
+    tile, settled = rows["tile"].to_numpy(), rows["settled"].to_numpy()
+    ids, picks = rows["id"].to_numpy(), signs(rows["picks"])
+    found_a, found_b = [ids[:0]], [ids[:0]]
+    for one, other in {(key[1].as_py(), key[2].as_py()), (key[2].as_py(), key[1].as_py())}:
+        rest = np.flatnonzero(tile == other)
+        for i in np.flatnonzero((tile == one) & ~settled):
+            alike = rest[(picks[rest] == picks[i]).mean(axis=1) >= LEAST_SHARED]
+            alike = alike[alike != i]
+            found_a.append(np.minimum(ids[alike], ids[i]))
+            found_b.append(np.maximum(ids[alike], ids[i]))
+    return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
+
+
+def close_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame], least: float
+                ) -> DataFrame:
+    """Links ``a``, ``b`` that connect whatever is similar within each group.
+
+    ``compare`` tells which pairs are similar.  A text is settled in a group once it is linked to
+    a settled one; the first is from the start.  Texts whose weights differ too much can't be
+    similar.
+    """
+    may_pass = lambda a, b: F.least(a, b) >= least * F.greatest(a, b)
+    similar_pairs = lambda pairs, name: saved(
+        compare(pairs.select("a", "b").distinct()).where("similar").select("a", "b"), name)
+    with_first = members.where((F.col("id") != F.col("first.id"))
+                               & may_pass(F.col("first.weight"), F.col("weight")))
+    to_first = similar_pairs(sharing_picks(with_first.select(
+        F.col("first.id").alias("a"), F.col("id").alias("b"), "picks",
+        F.col("first.picks").alias("other_picks")).distinct()), "links-to-first")
+    linked = to_first.select(F.col("a").alias("first_id"), F.col("b").alias("id"),
+                             F.lit(True).alias("linked"))
+    members = members.withColumn("first_id", F.col("first.id")).join(
+        linked, ["first_id", "id"], "left").select("band", "id", "weight", "picks", "n", (
+            F.col("linked").isNotNull() | (F.col("id") == F.col("first_id"))).alias("settled"))
+    members = saved(in_open_groups(members), "open-members")
+
+    # Small groups are compared as a whole here, which finishes them.
+    dealt = members.withColumn("slots", F.ceil(F.col("n") / MET_FIRST)).withColumn(
+        "slot", F.pmod(F.xxhash64("id"), "slots"))
+    other = dealt.select("band", "slot", *(F.col(c).alias(f"other_{c}")
+                                           for c in ("id", "settled", "weight", "picks")))
+    pairs = dealt.where("not settled").join(other, ["band", "slot"]).where(
+        (F.col("id") != F.col("other_id")) & may_pass(F.col("weight"), F.col("other_weight"))
+        & (F.col("other_settled") | (F.col("slots") == 1)))
+    pairs = saved(sharing_picks(pairs.select(
+        "band", "id", "other_settled", "picks", "other_picks", F.least("id", "other_id").alias("a"),
+        F.greatest("id", "other_id").alias("b"))), "open-pairs")
+    to_some = similar_pairs(pairs, "links-to-some")
+    now = pairs.where("other_settled").join(to_some, ["a", "b"], "left_semi").select(
+        "band", "id", F.lit(True).alias("now")).distinct()
+    members = members.where(F.col("n") > MET_FIRST).join(now, ["band", "id"], "left").select(
+        "band", "id", "picks", "n", (F.col("settled") | F.col("now").isNotNull()).alias("settled"))
+
+    tiled = in_open_groups(members).withColumn(
+        "tiles", F.ceil(F.col("n") / TILE_DOCUMENTS)).withColumn(
+        "tile", F.pmod(F.xxhash64("id"), "tiles")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    tiled = tiled.select("band", "id", "picks", "settled", "tile",
+                         F.least("tile", "other").alias("low"),
+                         F.greatest("tile", "other").alias("high"))
+    rest = tiled.groupBy("band", "low", "high").applyInArrow(tile_pairs, "a long, b long")
+    return to_first.union(to_some).union(similar_pairs(rest, "links-to-rest"))
+
+
+def in_open_groups(members: DataFrame) -> DataFrame:
+    """Members of groups in which some text isn't settled."""
+    return members.join(members.where("not settled").select("band").distinct(), "band",
+                        "left_semi")
+
+
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      least: float = SIMILARITY) -> DataFrame:
     """The id of each row with ``group_id``, the smallest id among its copies and near copies.
@@ -218,30 +323,13 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     sketches = saved(sketched(texts, common), "sketches")
     distinct = saved(sketches.groupBy("digest").agg(
         F.min("id").alias("id"), F.first("weight").alias("weight"),
-        F.first("bands").alias("bands")), "distinct-texts")
+        F.first("picks").alias("picks"), F.first("bands").alias("bands")), "distinct-texts")
 
-    bands = distinct.select("id", "weight", F.explode("bands").alias("band"))
-    groups = bands.groupBy("band").agg(F.min(F.struct("id", "weight")).alias("first"),
-                                       F.count("*").alias("n")).where("n > 1")
-    members = saved(bands.join(groups.select("band", "first"), "band"), "band-members")
-    may_pass = lambda a, b: F.least(a, b) >= least * F.greatest(a, b)
-    first = members.where("id != first.id").select(
-        F.col("first.id").alias("a"), F.col("id").alias("b"),
-        may_pass(F.col("first.weight"), F.col("weight")).alias("may_pass")).distinct()
-    involved = members.select("id").distinct()
-    texts = saved(texts.join(distinct.select("id", "digest"), ["id", "digest"], "left_semi")
-                  .join(involved, "id", "left_semi").select("id", "text"), "compared-texts")
-    compared = saved(similar(first.where("may_pass").select("a", "b"), texts, common, least),
-                     "compared")
-
-    linked = compared.where("similar").select("a", "b")
-    failed = members.where("id != first.id").join(
-        linked, (F.col("first.id") == linked["a"]) & (F.col("id") == linked["b"]), "left_anti")
-    rest = failed.select("band", F.col("id").alias("x"), F.col("weight").alias("x_weight")).join(
-        members.where("id != first.id"), "band").where(
-        (F.col("id") != F.col("x")) & may_pass(F.col("x_weight"), F.col("weight")))
-    rest = rest.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-    links = linked.union(similar(rest, texts, common, least).where("similar").select("a", "b"))
+    members = band_members(distinct)
+    involved = distinct.join(members.select("id").distinct(), "id", "left_semi")
+    texts = saved(texts.join(involved.select("id", "digest"), ["id", "digest"], "left_semi")
+                  .select("id", "text"), "compared-texts")
+    links = close_links(members, lambda pairs: similar(pairs, texts, common, least), least)
 
     joined = components(links)
     groups = distinct.join(joined, distinct["id"] == joined["node"], "left").select(
