@@ -168,8 +168,9 @@ def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
                 total = np.bincount(text, weight, high - low)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
-                     pa.array(total), pa.array([r.tobytes() for r in signs]), pa.ListArray.from_arrays(
-                         pa.array(at), pa.array(bands.reshape(-1).view(np.int64)))],
+                     pa.array(total, pa.float64()), pa.array([r.tobytes() for r in signs]),
+                     pa.ListArray.from_arrays(pa.array(at), pa.array(
+                         bands.reshape(-1).view(np.int64)))],
                     names=["id", "digest", "weight", "picks", "bands"])
 
     return texts.select("id", "digest", "text").mapInArrow(
