@@ -24,8 +24,6 @@ from fleetlens.operators.points import dedupe_points
 from fleetlens.sources.rules import Rule
 
 MICROS = 1_000_000
-# A replay is planned from its parameters; more ticks than this is a mistake.
-MAX_TICKS = 1_000_000
 
 
 def tick_count(start: datetime, end: datetime, step: timedelta) -> int:
@@ -33,10 +31,7 @@ def tick_count(start: datetime, end: datetime, step: timedelta) -> int:
         raise ValueError("step must be positive")
     if end < start:
         return 0
-    n = int((end - start) // step) + 1
-    if n > MAX_TICKS:
-        raise ValueError(f"{n} evaluation ticks exceed {MAX_TICKS}")
-    return n
+    return int((end - start) // step) + 1
 
 
 def _ceil_div(num: Column, den: int) -> Column:
@@ -123,10 +118,8 @@ def replay_silent(recent: DataFrame, inventory: DataFrame, rule: Rule, start: da
     )
     reported = latest.groupBy("host").agg(F.collect_set("tick").alias("ticks"))
     records = inventory.join(reported, inventory["hostname"] == reported["host"], "left")
-    missing = F.filter(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda k: ~F.coalesce(F.array_contains(F.col("ticks"), k), F.lit(False)),
-    )
+    every = F.sequence(F.lit(0), F.lit(n - 1))
+    missing = F.coalesce(F.array_except(every, F.col("ticks").cast("array<int>")), every)
     silent = records.select(F.col("hostname").alias("host"), F.explode(missing).alias("tick"))
     # The stamp table has one row per tick (bounded by the replay's parameters).
     return silent.join(F.broadcast(stamps), "tick", "left").select(

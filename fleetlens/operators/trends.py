@@ -257,7 +257,7 @@ def approx_usage_percentiles(points: DataFrame, accuracy: int = 10_000,
              F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_reporting_hosts(points: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_reporting_hosts(points: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct host spellings per minute (HyperLogLog++ sketches)."""
     return points.groupBy(minute_of(F.col("time")).alias("minute")).agg(
         F.approx_count_distinct("host", rsd).alias("hosts"))

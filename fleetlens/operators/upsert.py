@@ -9,16 +9,14 @@ batches in any order, gives the same table because the winner is a maximum.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import is_finite
 from fleetlens.operators.points import POINT_COLUMNS, POINT_KEY, SERIES_KEY, dedupe_points
 from fleetlens.operators.store import STORE_COLUMNS, with_date
+from fleetlens.sources.tables import path_exists
 
-# A batch touches few (item, date) partitions; more than this is not a batch.
-MAX_TOUCHED_PARTITIONS = 100_000
 CURRENT_VALUES = (
     "host STRING, item STRING, item_tag STRING, time TIMESTAMP, item_value DOUBLE, "
     "seq BIGINT, points BIGINT"
@@ -26,33 +24,24 @@ CURRENT_VALUES = (
 
 
 def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def _touched(batch: DataFrame, columns: list[str]) -> list[tuple]:
-    rows = batch.select(*columns).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("batch touches too many partitions for one merge")
-    return [tuple(r) for r in rows]
+    return [tuple(r) for r in batch.select(*columns).distinct().collect()]
 
 
 def _in_partitions(spark: SparkSession, table: DataFrame, touched: list[tuple]) -> DataFrame:
     """Rows of ``table`` in the touched (item, date) partitions.
 
     The item and date lists prune the scan to a superset of folders; a
-    semi-join with the touched pairs (at most MAX_TOUCHED_PARTITIONS small
-    rows, so broadcasting them is bounded) keeps exactly the touched ones.
+    semi-join with the touched pairs keeps exactly the touched ones.
     """
     items = sorted({t[0] for t in touched})
     dates = sorted({t[1] for t in touched})
     keys = spark.createDataFrame(touched, "item STRING, date DATE")
     pruned = table.where(F.col("item").isin(items) & F.col("date").isin(dates))
-    return pruned.join(F.broadcast(keys), ["item", "date"], "left_semi")
+    return pruned.join(keys, ["item", "date"], "left_semi")
 
 
 def merge_points(spark: SparkSession, batch: DataFrame, path: str) -> None:
@@ -68,7 +57,7 @@ def merge_points(spark: SparkSession, batch: DataFrame, path: str) -> None:
         combined = old.select(*POINT_COLUMNS, "date").unionByName(incoming)
     merged = dedupe_points(combined.drop("date"))
     merged = with_date(merged).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "item", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("item", "date").parquet(path))
 
 

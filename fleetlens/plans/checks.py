@@ -66,21 +66,14 @@ def health_summary_frame(spark: SparkSession, base: str, as_of=AS_OF) -> DataFra
 def health_summary_job(spark: SparkSession, base: str) -> DataFrame:
     """Evaluate the enabled rules at the default time and store the findings.
 
-    The findings table is partitioned by evaluation; rewriting an evaluation
-    replaces only its own partition.
+    Each input has its own findings table, with one folder per evaluation.
+    Evaluating again replaces that folder, also when nothing is found any more.
     """
     evaluation = AS_OF.strftime("%Y%m%dT%H%M%SZ")
-    path = output_path(spark, "findings")
-    (
-        health_summary_frame(spark, base)
-        .withColumn("evaluation", F.lit(evaluation))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("evaluation")
-        .parquet(path)
-    )
-    stored = spark.read.schema(FINDINGS + ", evaluation STRING").parquet(path)
-    return stored.where(F.col("evaluation") == evaluation).drop("evaluation")
+    path = f"{output_path(spark, 'findings', base)}/evaluation={evaluation}"
+    health_summary_frame(spark, base).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(path)
+    return spark.read.schema(FINDINGS).parquet(path)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

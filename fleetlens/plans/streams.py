@@ -35,8 +35,8 @@ def _paths(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
 def stream_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root, ck = _paths(spark, "ingest", base)
-    lines = stream_table_file(spark, base, "metric_lines", files_per_trigger=1)
-    finish(ingest.append_points(ingest.ingest_stream(lines, MODULE), f"{root}/points", ck))
+    lines = stream_table_file(spark, base, "metric_lines")
+    finish(ingest.store_records(ingest.ingest_stream(lines, MODULE), f"{root}/points", ck))
     stored = spark.read.schema(INGESTED_POINTS + ", date DATE").parquet(f"{root}/points")
     return stored.select("topic_partition", "seq", "host", "time", "item", "item_value",
                          "item_tag")
@@ -45,7 +45,7 @@ def stream_ingest_job(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedupe_upsert_job(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root, ck = _paths(spark, "dedupe_upsert", base)
-    points = stream_table_file(spark, base, "metric_points", files_per_trigger=1)
+    points = stream_table_file(spark, base, "metric_points")
     finish(merges.upsert_points(points, f"{root}/points", ck))
     return read_points(spark, f"{root}/points").drop("date")
 
@@ -53,7 +53,7 @@ def stream_dedupe_upsert_job(spark: SparkSession, base: str) -> DataFrame:
 def stream_mount_metrics_job(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root, ck = _paths(spark, "mount_metrics", base)
-    snapshots = stream_table_file(spark, base, "mount_snapshots", files_per_trigger=1)
+    snapshots = stream_table_file(spark, base, "mount_snapshots")
     finish(ingest.append_points(ingest.mount_metrics_stream(snapshots), f"{root}/points", ck))
     return read_points(spark, f"{root}/points").select(
         "host", "time", "item", "item_value", "item_tag", "seq")
@@ -62,20 +62,19 @@ def stream_mount_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 def stream_memory_counts_job(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root, ck = _paths(spark, "memory_counts", base)
-    runs = stream_table_file(spark, base, "collection_runs", files_per_trigger=1)
-    finish(memory.count_memory_errors(
-        runs, table(spark, base, "log_lines"), table(spark, base, "log_offsets"),
-        f"{root}/counts", f"{root}/cursors", ck))
-    return memory.read_counts(spark, f"{root}/counts")
+    runs = stream_table_file(spark, base, "collection_runs")
+    lines = stream_table_file(spark, base, "log_lines")
+    finish(memory.keep_runs(runs, root, f"{ck}/runs"))
+    finish(memory.keep_error_lines(lines, table(spark, base, "log_offsets"), root, f"{ck}/lines"))
+    return memory.read_counts(spark, root)
 
 
 def stream_window_breaches_job(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root, ck = _paths(spark, "window_breaches", base)
     job = WindowBreaches(rules_in_force(spark, base), REPLAY_START, BREACH_END, STEP, root)
-    points = stream_table_file(spark, base, "metric_points", files_per_trigger=1)
+    points = stream_table_file(spark, base, "metric_points")
     finish(job.start_query(points, ck))
-    job.flush(spark)
     return job.results(spark)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field per match: a double-quoted field (with "" escapes) or plain text.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field per match, with the separator after it: a double-quoted field
+# (with "" escapes) or plain text.  The end of the line gives one more, empty field.
+CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
 
 
 def csv_fields(text: Column) -> Column:

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 ENABLED_FLAG = "use"
 ABSENCE_SUBJECT = "check_server"
-# Rules are hand-written settings; a rule table larger than this is an input
-# error, not data to evaluate.
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -74,26 +71,22 @@ def enabled_rules(check_rules: DataFrame) -> DataFrame:
 
 
 def collect_rules(rules: DataFrame) -> list[Rule]:
-    """Bring the (small, bounded) rule settings to the driver to build the plan.
+    """Bring the hand-written rule settings to the driver to build the plan.
 
     The rules decide which items and time range the scans read, so the filters
     reach the Parquet reader; the rule table itself is configuration.
     """
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} check rules; refusing to plan them")
-    # A rule without an item or with an empty lookback can match nothing.
+    # A rule without an item can match nothing, nor can a threshold over an empty lookback.
+    # In an empty lookback every host is silent, so absence checks stay.
     return [
-        Rule(r["section"], r["subject"], r["item"], r["threshold"], int(r["lookback_minutes"]),
+        Rule(r["section"], r["subject"], r["item"], r["threshold"], int(r["lookback_minutes"] or 0),
              bool(r["by_tag"]), bool(r["as_percent"]))
-        for r in rows
-        if r["item"] is not None and (r["lookback_minutes"] or 0) > 0
+        for r in rules.collect()
+        if r["item"] is not None and (r["threshold"] is None or (r["lookback_minutes"] or 0) > 0)
     ]
 
 
 def switched_on_items(check_rules: DataFrame) -> list[str]:
-    """Items named by switched-on rules (bounded like the rules themselves)."""
-    rows = switched_on(check_rules).select("item").distinct().limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} checked items")
+    """Items named by switched-on rules."""
+    rows = switched_on(check_rules).select("item").distinct().collect()
     return sorted(r["item"] for r in rows if r["item"] is not None)

@@ -54,8 +54,14 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: i
 
 def stream_table_file(spark: SparkSession, base: str, name: str,
                       files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet file(s) of one table found directly under ``base``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(base)
+    """Stream one table under ``base``, which may be a file or a folder of files.
+
+    The path is written as a pattern, since a stream takes a plain path for a folder.
+    """
+    return stream_table(spark, f"{table_path(base, name)[:-1]}[t]", name, files_per_trigger)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -1,12 +1,11 @@
-"""Threshold findings per closed evaluation window, as points stream in.
+"""Threshold findings per evaluation window, as points stream in.
 
-Each micro-batch merges its points into a last-write-wins store and raises the
-event-time high-water mark.  An evaluation time ``t`` is final once the mark,
-less the allowed lateness, has passed it: no later point can still change it.
-Final ticks are evaluated from the store with the batch replay and written
-under their tick; when the input ends, ``flush`` evaluates the remaining ticks.
-Late points are never dropped; they are merged and count for every tick not
-yet final.
+Each micro-batch merges its points into a last-write-wins store.  An evaluation time is reached
+once some point's time has passed it.  A batch evaluates the times that it reaches, and again
+those whose window one of its points falls into, however late.  Stopping a run closes nothing.
+
+Findings are kept by the batch that evaluated them, with one row that says so even if nothing
+was found; the last evaluation of a time counts.
 """
 
 from __future__ import annotations
@@ -20,8 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.operators.replay import findings_over_time, tick_count
 from fleetlens.operators.store import read_points
 from fleetlens.operators.upsert import merge_points
+from fleetlens.schemas import TIMED_FINDINGS
 from fleetlens.sources.rules import Rule
-from fleetlens.streaming.clock import tick_label
+from fleetlens.sources.tables import path_exists
 from fleetlens.streaming.runner import latest_marker, write_marker
 
 
@@ -29,65 +29,63 @@ class WindowBreaches:
     """Streaming evaluation of threshold rules at ``start, start + step, ... <= end``."""
 
     def __init__(self, rules: list[Rule], start: datetime, end: datetime, step: timedelta,
-                 root: str, allowed_lateness: timedelta = timedelta(hours=3)):
+                 root: str):
         self.rules = [r for r in rules if not r.is_absence]
-        self.start, self.end, self.step = start, end, step
-        self.lateness = allowed_lateness
+        self.lookback = max((r.lookback for r in self.rules), default=timedelta(0))
+        self.step = step
+        self.ticks = [start + k * step for k in range(tick_count(start, end, step))]
         self.store = f"{root}/points"
         self.out = f"{root}/findings"
         self.mark = f"{root}/_high_water"
-        self.done = f"{root}/_emitted"
-
-    def _ticks(self) -> list[datetime]:
-        return [self.start + k * self.step for k in range(tick_count(self.start, self.end,
-                                                                     self.step))]
 
-    def _emit(self, spark: SparkSession, up_to: datetime | None) -> None:
-        emitted = latest_marker(spark, self.done)
-        pending = [t for t in self._ticks()
-                   if (up_to is None or t <= up_to)
-                   and (emitted is None or t.timestamp() > emitted)]
-        if not pending:
-            return
-        lookback = max(r.lookback for r in self.rules)
+    def _evaluate(self, spark: SparkSession, ticks: list[datetime]) -> DataFrame:
+        """Findings at consecutive ticks."""
+        if not ticks or not self.rules or not path_exists(spark, self.store):
+            return spark.createDataFrame([], TIMED_FINDINGS)
         points = read_points(spark, self.store, sorted({r.item for r in self.rules}),
-                             pending[0] - lookback, pending[-1])
-        empty_inventory = spark.createDataFrame([], "hostname STRING")
-        found = findings_over_time(points, empty_inventory, self.rules, pending[0],
-                                   pending[-1], self.step)
-        # One write for all final ticks: each tick lands in its own folder and
-        # only those folders are replaced, so the replay runs once per batch.
-        (found.withColumn("tick", tick_label(F.col("as_of"))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("tick").parquet(self.out))
-        write_marker(spark, self.done, int(pending[-1].timestamp()))
+                             ticks[0] - self.lookback, ticks[-1])
+        return findings_over_time(points, spark.createDataFrame([], "hostname STRING"),
+                                  self.rules, ticks[0], ticks[-1], self.step)
 
-    def start_query(self, points: DataFrame, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+    def _reached(self, spark: SparkSession) -> datetime | None:
+        seconds = latest_marker(spark, self.mark)
+        return None if seconds is None else datetime.fromtimestamp(seconds, self.ticks[0].tzinfo)
+
+    def start_query(self, points: DataFrame, checkpoint: str) -> StreamingQuery:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             merge_points(spark, batch, self.store)
-            top = batch.agg(F.max("time").alias("t")).collect()[0]["t"]
-            previous = latest_marker(spark, self.mark)
-            high = top.timestamp() if top is not None else None
-            if previous is not None and (high is None or previous > high):
-                high = previous
-            if high is not None:
-                write_marker(spark, self.mark, int(high))
-                final = datetime.fromtimestamp(high, tz=self.start.tzinfo) - self.lateness
-                self._emit(spark, final)
+            low, high = batch.agg(F.unix_seconds(F.min("time")), F.unix_seconds(F.max("time"))
+                                  ).first()
+            if low is None or not self.ticks:
+                return
+            before = self._reached(spark)
+            zone = self.ticks[0].tzinfo
+            reached = max(filter(None, (before, datetime.fromtimestamp(high, zone))))
+            # From the first tick that the batch touches or reaches; those between are cheap.
+            first = datetime.fromtimestamp(low, zone)
+            ticks = [t for t in self.ticks if t <= reached and (
+                t >= first or before is None or t > before)]
+            found = self._evaluate(spark, ticks)
+            done = spark.createDataFrame([(t,) for t in ticks], "as_of TIMESTAMP")
+            found.unionByName(done, allowMissingColumns=True).write.mode("overwrite").parquet(
+                f"{self.out}/batch={batch_id}")
+            write_marker(spark, self.mark, int(reached.timestamp()))
 
-        writer = points.writeStream.foreachBatch(on_batch).option("checkpointLocation",
-                                                                  checkpoint)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return points.writeStream.foreachBatch(on_batch).option(
+            "checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
-    def flush(self, spark: SparkSession) -> None:
-        """End of input: every remaining tick is final."""
-        self._emit(spark, None)
+    def emitted(self, spark: SparkSession) -> DataFrame:
+        """Findings at the ticks reached so far, each as last evaluated."""
+        if not path_exists(spark, self.out):
+            return spark.createDataFrame([], TIMED_FINDINGS)
+        kept = spark.read.schema(f"{TIMED_FINDINGS}, batch BIGINT").parquet(self.out)
+        last = kept.where("subject is null").groupBy("as_of").agg(F.max("batch").alias("batch"))
+        return kept.where("subject is not null").join(last, ["as_of", "batch"], "left_semi").drop(
+            "batch")
 
     def results(self, spark: SparkSession) -> DataFrame:
-        from fleetlens.schemas import TIMED_FINDINGS
-
-        return spark.read.schema(TIMED_FINDINGS).option("recursiveFileLookup", "true").parquet(
-            self.out)
+        """Findings at all ticks; those not reached yet are evaluated from what has arrived."""
+        reached = self._reached(spark) if self.ticks else None
+        ahead = [t for t in self.ticks if reached is None or t > reached]
+        return self.emitted(spark).unionByName(self._evaluate(spark, ahead))

@@ -6,31 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.functions.columns import utc_date
 from fleetlens.operators.ingest import valid_records
 from fleetlens.operators.observations import mount_metrics
 from fleetlens.operators.store import with_date
+from fleetlens.schemas import INGESTED_POINTS
+from fleetlens.sources.tables import path_exists
 
 
-def ingest_stream(lines: DataFrame, module: str, dedupe_within: str = "6 hours") -> DataFrame:
-    """Typed points from a stream of topic records, each record once.
+RECORD_KEY = ["topic_partition", "seq"]
 
-    Parsing is stateless.  Redelivered copies carry the same arrival time, so
-    deduplication keyed by (partition, offset) within a watermark on arrival
-    time keeps bounded state.  Event time is not watermarked: a point is stored
-    at its event time however late it arrives.
-    """
-    points = valid_records(lines, module).select(
+
+def ingest_stream(lines: DataFrame, module: str) -> DataFrame:
+    """Typed points from a stream of topic records, redelivered ones included."""
+    return valid_records(lines, module).select(
         "topic_partition", F.col("topic_offset").alias("seq"), "host",
         F.coalesce("event_time", "ingest_time").alias("time"),
-        "item", "item_value", "item_tag", "ingest_time",
-    )
-    return (
-        points.withWatermark("ingest_time", dedupe_within)
-        .dropDuplicatesWithinWatermark(["topic_partition", "seq"])
-        .drop("ingest_time")
+        "item", "item_value", "item_tag",
     )
 
 
+def store_records(points: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Append each record of a point stream once, however late it or its copies arrive.
+
+    A batch leaves out the records that the table has already.  Copies of a record have the
+    same event time, so only the batch's dates are looked at.  A batch that is run again after
+    a failure finds what it had stored, so it neither loses nor repeats a record.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = with_date(batch).dropDuplicates(RECORD_KEY)
+        if path_exists(spark, table_path):
+            low, high = batch.agg(F.min("time"), F.max("time")).first()
+            stored = spark.read.schema(INGESTED_POINTS + ", date DATE").parquet(table_path)
+            if low is not None:
+                stored = stored.where(F.col("date").between(utc_date(F.lit(low)),
+                                                            utc_date(F.lit(high))))
+            new = new.join(stored.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        new.hint("rebalance", "item", "date").write.mode("append").partitionBy(
+            "item", "date").parquet(table_path)
+
+    return points.writeStream.foreachBatch(append).option(
+        "checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def append_points(points: DataFrame, table_path: str, checkpoint: str,
                   available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Append a point stream to the table partitioned by item and UTC date."""

@@ -1,59 +1,62 @@
-"""Memory error counts as agent runs arrive, with read cursors as carried state.
+"""Memory error counts from streams of agent runs and of log lines.
 
-The stream is the agent runs; each micro-batch reads the log lines those runs
-shipped, counts the lines at or past the current cursors, and advances the
-cursors.  Cursor versions are written per batch id (``v<batch>``) from the
-previous version, so a replayed batch rewrites the same version and no line is
-counted twice across restarts.
+Runs and lines may arrive in any order, and a line before or after its run.  Each batch keeps
+what the counts need of it in a folder of its own: runs, new error lines, and how far each log
+was read.  A batch that is run again replaces its folder.  Counts and cursors are derived from
+these folders, and a line counts once by its identity however often it was shipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.operators.logs import advance_log_offsets, memory_error_counts, new_log_lines
-from fleetlens.schemas import DERIVED_POINTS, LOG_OFFSETS
-from fleetlens.streaming.runner import latest_marker, write_marker
+from fleetlens.operators.logs import (LOG_KEY, MEMORY_CE_PATTERN, MEMORY_LOG, advance_log_offsets,
+                                      memory_error_counts, new_log_lines, unique_lines)
+from fleetlens.schemas import COLLECTION_RUNS, LOG_LINES
+from fleetlens.sources.tables import path_exists
 
 
-def cursor_version(root: str, batch_id: int) -> str:
-    return f"{root}/v{batch_id:012d}"
+def _each_batch(stream: DataFrame, checkpoint: str, keep) -> StreamingQuery:
+    return stream.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start()
+
+
+def keep_runs(runs: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Keep the agent runs of a stream."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/runs/batch={batch_id}")
+
+    return _each_batch(runs, checkpoint, keep)
+
+
+def keep_error_lines(log_lines: DataFrame, initial_offsets: DataFrame, root: str,
+                     checkpoint: str) -> StreamingQuery:
+    """Keep unread memory error lines of a stream, and the last line of each log in it."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        errors = batch.where((F.col("file") == MEMORY_LOG) & F.col("line").rlike(MEMORY_CE_PATTERN))
+        new_log_lines(errors, initial_offsets).write.mode("overwrite").parquet(
+            f"{root}/errors/batch={batch_id}")
+        batch.groupBy(*LOG_KEY).agg(F.max("line_no").alias("line_no")).write.mode(
+            "overwrite").parquet(f"{root}/read/batch={batch_id}")
+
+    return _each_batch(log_lines, checkpoint, keep)
+
+
+def _kept(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All batches kept under ``path``; empty before the first one."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def read_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One point for each readable run that has arrived, with its error lines so far."""
+    return memory_error_counts(_kept(spark, f"{root}/runs", COLLECTION_RUNS),
+                               unique_lines(_kept(spark, f"{root}/errors", LOG_LINES)))
 
 
 def current_cursors(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
-    """The cursor table after the last completed batch (or the initial cursors)."""
-    last = latest_marker(spark, f"{root}/_latest")
-    if last is None:
-        return initial
-    return spark.read.schema(LOG_OFFSETS).parquet(cursor_version(root, last))
-
-
-def count_memory_errors(runs: DataFrame, log_lines: DataFrame, initial_offsets: DataFrame,
-                        out_path: str, cursor_root: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Stream ``runs``; ``log_lines`` is the (growing) table of shipped lines."""
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id == 0:
-            cursors = initial_offsets
-        else:
-            cursors = spark.read.schema(LOG_OFFSETS).parquet(cursor_version(cursor_root,
-                                                                            batch_id - 1))
-        runs_now = batch.select("host", "time", "log_readable").checkpoint()
-        shipped = log_lines.join(runs_now.select("host", "time"), ["host", "time"], "left_semi")
-        counts = memory_error_counts(runs_now, new_log_lines(shipped, cursors))
-        counts.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
-        advanced = advance_log_offsets(shipped, cursors).checkpoint()
-        advanced.write.mode("overwrite").parquet(cursor_version(cursor_root, batch_id))
-        write_marker(spark, f"{cursor_root}/_latest", batch_id)
-
-    writer = runs.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def read_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(DERIVED_POINTS).option("recursiveFileLookup", "true").parquet(
-        out_path)
+    """The cursors after all lines that have arrived."""
+    return advance_log_offsets(_kept(spark, f"{root}/read", LOG_LINES), initial)

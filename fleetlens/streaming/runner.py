@@ -7,13 +7,12 @@ import time
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.sources.tables import path_exists
 
-def finish(query: StreamingQuery, timeout_s: float = 3600) -> None:
+
+def finish(query: StreamingQuery) -> None:
     """Wait for an available-now query to end and surface its failure, if any."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s}s")
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
@@ -40,13 +39,9 @@ def run_batches(query: StreamingQuery, batches: int, timeout_s: float = 3600) ->
 
 def latest_marker(spark: SparkSession, path: str) -> int | None:
     """The last batch id recorded by a ``foreachBatch`` writer, if any."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        rows = spark.read.schema("batch BIGINT").json(path).collect()
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
-    return max((r["batch"] for r in rows), default=None)
+    return spark.read.schema("batch BIGINT").json(path).agg({"batch": "max"}).first()[0]
 
 
 def write_marker(spark: SparkSession, path: str, batch_id: int) -> None:

@@ -10,30 +10,30 @@ from fleetlens.operators import checks, ingest, logs, observations, points
 from fleetlens.sources.inventory import load_inventory
 from fleetlens.sources.rules import DEFAULT_RULES
 
-MODULE = "system-check"
+MODULE = "host-health"
 LINES = [
-    "system-check|web1|20240101000600|disk_status|0|/",
-    "system-check|web1|20240101001200|disk_status|1|/data",
-    "system-check|web2|20240101000700|disk_status|0|/",
-    "system-check|db1|20240101000500|disk_status|1|/",
-    "system-check|web1|20240101000600|fs_usage|0.8|/data",
-    "system-check|web1|20240101001100|fs_usage|0.8|/data",
-    "system-check|web1|20240101001200|fs_usage|1|/data",
-    "system-check|web1|20240101001300|fs_usage|0.79|/data",
-    "system-check|web2|20240101001000|fs_usage|0.95|/",
-    "system-check|web2|20240101001000|fs_usage|0.5|/",
-    "system-check|web2|20240101001500|inode_usage|0.1|/",
-    "system-check|web2|20240101001400|inode_usage|0.9",
-    "system-check|web1|20240101000800|memory_ce_cnt|2",
-    "system-check|web1|20240101000900|memory_ce_cnt|2",
-    "system-check|web2|20240101000900|memory_ce_cnt|0",
-    "system-check|ghost|20240101001400|zombie_cnt|0",
-    "system-check|web1|20240101001600|zombie_cnt|5",
-    "system-check-v2|web1|20240101001400|zombie_cnt|9",
+    "host-health|web1|20240101000600|disk_status|0|/",
+    "host-health|web1|20240101001200|disk_status|1|/data",
+    "host-health|web2|20240101000700|disk_status|0|/",
+    "host-health|db1|20240101000500|disk_status|1|/",
+    "host-health|web1|20240101000600|fs_usage|0.8|/data",
+    "host-health|web1|20240101001100|fs_usage|0.8|/data",
+    "host-health|web1|20240101001200|fs_usage|1|/data",
+    "host-health|web1|20240101001300|fs_usage|0.79|/data",
+    "host-health|web2|20240101001000|fs_usage|0.95|/",
+    "host-health|web2|20240101001000|fs_usage|0.5|/",
+    "host-health|web2|20240101001500|inode_usage|0.1|/",
+    "host-health|web2|20240101001400|inode_usage|0.9",
+    "host-health|web1|20240101000800|memory_ce_cnt|2",
+    "host-health|web1|20240101000900|memory_ce_cnt|2",
+    "host-health|web2|20240101000900|memory_ce_cnt|0",
+    "host-health|ghost|20240101001400|zombie_cnt|0",
+    "host-health|web1|20240101001600|zombie_cnt|5",
+    "host-health-v2|web1|20240101001400|zombie_cnt|9",
     "unrelated log line",
-    "system-check|web1|20240101001400|",
-    "system-check|web1|20240101001400|fs_usage|NaN|/",
-    "system-check|web2|badtime|zombie_cnt|3",
+    "host-health|web1|20240101001400|",
+    "host-health|web1|20240101001400|fs_usage|NaN|/",
+    "host-health|web2|badtime|zombie_cnt|3",
 ]
 INVENTORY = ["# fleet", "hostname,role", "web1,web", "web2,web", "db1,db", "#old1,web",
              "idle1# spare"]

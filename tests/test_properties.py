@@ -1,16 +1,22 @@
 """Properties: idempotence, round trips, stream restarts, order independence, plans."""
 
 import os
+import shutil
 import tempfile
+from datetime import timedelta
 
 import duckdb
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import utc
 from fleetlens.operators import ingest, logs, points, store, upsert
+from fleetlens.operators.replay import findings_over_time
 from fleetlens.plans import checks as check_jobs
+from fleetlens.sources.rules import DEFAULT_RULES
 from fleetlens.sources.tables import read_table, stream_table
 from fleetlens.sources.topic import from_kafka_rows, line_files
 from fleetlens.streaming import ingest as stream_ingest, memory
+from fleetlens.streaming.breaches import WindowBreaches
 from fleetlens.streaming.runner import finish
 from tests.compare import data_dir, same_rows, spark_rows
 
@@ -65,20 +71,19 @@ def test_point_store_rewrite_keeps_content(spark):
     assert "PartitionFilters: [isnotnull(item" in plan.toString()
 
 
-def test_stream_ingest_survives_a_restart(spark):
+def test_stream_ingest_keeps_late_records_over_a_restart(spark):
     src, staged, root = _fresh("topic"), _fresh("staged"), _fresh("ingest")
-    parts = _split_table("sf0.001", "metric_lines", "ingest_time, topic_offset", 3, staged)
-    for p in parts[:-1]:
-        os.rename(p, os.path.join(src, os.path.basename(p)))
-    lines = stream_table(spark, src, "metric_lines", files_per_trigger=1)
-    query = stream_ingest.append_points(stream_ingest.ingest_stream(lines, "host-health"),
-                                        f"{root}/points", f"{root}/ck")
-    finish(query)
-    # The last file arrives while the query is stopped.
-    os.rename(parts[-1], os.path.join(src, os.path.basename(parts[-1])))
-    lines = stream_table(spark, src, "metric_lines", files_per_trigger=1)
-    finish(stream_ingest.append_points(stream_ingest.ingest_stream(lines, "host-health"),
-                                       f"{root}/points", f"{root}/ck"))
+    # One partition arrives after all others, and the first file is delivered again.
+    parts = _split_table("sf0.001", "metric_lines", "topic_partition = 0, ingest_time, topic_partition, topic_offset", 3, staged)
+
+    def arrive(path, name):
+        shutil.copy(path, os.path.join(src, name))
+        lines = stream_table(spark, src, "metric_lines")
+        finish(stream_ingest.store_records(stream_ingest.ingest_stream(lines, "host-health"),
+                                           f"{root}/points", f"{root}/ck"))
+
+    for i, path in enumerate([*parts, parts[0]]):
+        arrive(path, f"{i}.parquet")
     got = spark.read.parquet(f"{root}/points").select(
         "topic_partition", "seq", "host", "time", "item", "item_value", "item_tag")
     want = ingest.ingest_metric_lines(read_table(spark, data_dir("sf0.001"), "metric_lines"),
@@ -86,28 +91,84 @@ def test_stream_ingest_survives_a_restart(spark):
     assert same_rows(spark_rows(got), spark_rows(want))
 
 
-def test_stream_memory_counts_survive_a_restart(spark):
+def test_stream_memory_counts_in_any_order(spark):
     base = data_dir("sf0.001")
-    src, staged, root = _fresh("runs"), _fresh("staged"), _fresh("memory")
-    parts = _split_table("sf0.001", "collection_runs", "time, host", 2, staged)
-    os.rename(parts[0], os.path.join(src, os.path.basename(parts[0])))
-    lines, offsets = read_table(spark, base, "log_lines"), read_table(spark, base, "log_offsets")
-
-    def run():
-        runs = stream_table(spark, src, "collection_runs", files_per_trigger=1)
-        finish(memory.count_memory_errors(runs, lines, offsets, f"{root}/counts",
-                                          f"{root}/cursors", f"{root}/ck"))
-
-    run()
-    os.rename(parts[1], os.path.join(src, os.path.basename(parts[1])))
-    run()
+    offsets, root = read_table(spark, base, "log_offsets"), _fresh("memory")
+    folders = {name: _fresh(name) for name in ("collection_runs", "log_lines")}
+    staged = {name: _split_table("sf0.001", name, "ALL DESC", 2, _fresh(name))
+              for name in folders}
+    for i in (0, 1):
+        for name, folder in folders.items():
+            shutil.copy(staged[name][i], os.path.join(folder, f"{i}.parquet"))
+        finish(memory.keep_error_lines(stream_table(spark, folders["log_lines"], "log_lines"),
+                                       offsets, root, f"{root}/ck-lines"))
+        finish(memory.keep_runs(
+            stream_table(spark, folders["collection_runs"], "collection_runs"), root,
+            f"{root}/ck-runs"))
+    lines = read_table(spark, base, "log_lines")
     want = logs.memory_error_counts(read_table(spark, base, "collection_runs"),
                                     logs.new_log_lines(lines, offsets))
-    assert same_rows(spark_rows(memory.read_counts(spark, f"{root}/counts")), spark_rows(want))
-    final = memory.current_cursors(spark, f"{root}/cursors", offsets)
+    assert same_rows(spark_rows(memory.read_counts(spark, root)), spark_rows(want))
+    final = memory.current_cursors(spark, root, offsets)
     assert same_rows(spark_rows(final), spark_rows(logs.advance_log_offsets(lines, offsets)))
 
 
+def test_stream_breaches_count_late_points_after_a_restart(spark):
+    base, src, root = data_dir("sf0.001"), _fresh("points"), _fresh("breaches")
+    # Every third point comes late, in a second run.
+    staged = _split_table("sf0.001", "metric_points", "seq % 3 = 0, seq", 2, _fresh("staged"))
+    rules = [r for r in DEFAULT_RULES if not r.is_absence]
+    start, end = utc("2024-05-06 09:10:00"), utc("2024-05-06 10:00:00")
+    for i, path in enumerate(staged):
+        shutil.copy(path, os.path.join(src, f"{i}.parquet"))
+        job = WindowBreaches(rules, start, end, timedelta(minutes=10), root)
+        finish(job.start_query(stream_table(spark, src, "metric_points"), f"{root}/ck"))
+        assert job.emitted(spark).count() > 0
+    want = findings_over_time(read_table(spark, base, "metric_points"),
+                              spark.createDataFrame([], "hostname STRING"), rules, start, end,
+                              timedelta(minutes=10))
+    assert same_rows(spark_rows(job.results(spark)), spark_rows(want))
+    none = WindowBreaches([], start, end, timedelta(minutes=10), _fresh("none"))
+    finish(none.start_query(stream_table(spark, src, "metric_points"), _fresh("ck")))
+    assert none.results(spark).count() == 0
+
+
+def test_wire_line_keeps_quotes_in_a_tag(spark):
+    from fleetlens.functions.wire import split_wire
+    row = spark.createDataFrame([('m|h|t|i|1|"/a""b|c"',)], "value STRING").select(
+        split_wire(F.col("value")).alias("f")).first()
+    assert list(row.f)[-1] == '/a"b|c'
+
+
+def test_inventory_line_may_start_with_an_empty_field(spark):
+    from fleetlens.sources.inventory import load_inventory
+    lines = spark.createDataFrame([("f", 1, "role,hostname"), ("f", 2, ",nas1"), ("f", 3, '"a,b",x')],
+                                  "file STRING, line_no BIGINT, text STRING")
+    assert {r.hostname for r in load_inventory(lines).collect()} == {"nas1", "x"}
+
+
+def test_rules_with_an_empty_lookback(spark):
+    from fleetlens.sources.rules import collect_rules
+    rules = spark.createDataFrame(
+        [("a", "check_server", "disk_status", None, 0, False, False),
+         ("b", "disk", "disk_status", 1.0, 0, True, False)],
+        "section STRING, subject STRING, item STRING, threshold DOUBLE, lookback_minutes INT, "
+        "by_tag BOOLEAN, as_percent BOOLEAN")
+    assert [r.section for r in collect_rules(rules)] == ["a"]
+
+
+def test_health_summary_without_rules_replaces_earlier_findings(spark):
+    folder = _fresh("rules")
+    for name in ("metric_points", "inventory_lines", "check_rules"):
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), folder)
+        os.chmod(os.path.join(folder, f"{name}.parquet"), 0o644)
+    assert check_jobs.health_summary_job(spark, folder).count() > 0
+    duckdb.sql(f"COPY (SELECT * REPLACE ('off' AS use_yn) FROM '{folder}/check_rules.parquet') "
+               f"TO '{folder}/rules.new' (FORMAT parquet)")
+    os.replace(f"{folder}/rules.new", f"{folder}/check_rules.parquet")
+    assert check_jobs.health_summary_job(spark, folder).count() == 0
+
+
 def test_point_merge_is_order_independent_and_repeatable(spark):
     pts = read_table(spark, data_dir(ODD), "metric_points")
     early = pts.where(F.col("time") <= F.lit("2024-05-06 09:30:00").cast("timestamp"))
