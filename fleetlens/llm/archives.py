@@ -7,6 +7,7 @@ URL key, time and record.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -43,7 +44,7 @@ def url_key(url: str | None) -> str:
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id",
                    url_column: str = "url", payload_column: str = "html",
                    time_column: str | None = None, file_records: int = FILE_RECORDS) -> None:
-    """Write one record for each row to WARC files under ``path``.
+    """Write one record for each row to gzipped WARC files under ``path``.
 
     Of equal payloads of ``LEAST_REVISIT_BYTES`` or more, the row with the largest id is a
     response and the others revisit it.  A null payload is empty.  Without a time column, or
@@ -80,7 +81,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id",
         (F.octet_length(http) + kept).cast("string"), F.lit(_END + _END), http,
         F.when(revisits, "").otherwise(F.col("payload")))
     rows.select(record.alias("value")).write.option("lineSep", _END + _END).option(
-        "maxRecordsPerFile", file_records).text(path)
+        "maxRecordsPerFile", file_records).option("compression", "gzip").text(path)
 
 
 def _headers(block: bytes) -> dict[str, str]:
@@ -89,7 +90,7 @@ def _headers(block: bytes) -> dict[str, str]:
 
 
 def records(archive: bytes) -> Iterator[dict]:
-    """The records of one uncompressed WARC file, by their lengths."""
+    """The records of one unzipped WARC file, by their lengths."""
     at, data = 0, memoryview(archive)
     while at < len(archive):
         end = archive.index(b"\r\n\r\n", at) + 4
@@ -117,7 +118,7 @@ _CAPTURE = ("url_key string, time string, id long, offset long, length long, rec
 def sorted_runs(spark: SparkSession, path: str) -> DataFrame:
     """The captures of every archive under ``path``, each archive's in order.
 
-    ``file`` and ``place`` tell the run and the place in it.
+    ``file`` and ``place`` tell the run and the place in it; ``offset`` counts unzipped bytes.
     """
     schema = pa.schema([pa.field(n, {"string": pa.string(), "long": pa.int64()}[t])
                         for n, t in (x.split() for x in _CAPTURE.split(", "))])
@@ -125,7 +126,7 @@ def sorted_runs(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, archive in zip(*batch.columns):
-                run = sorted(records(archive.as_py()), key=_order)
+                run = sorted(records(gzip.decompress(archive.as_py())), key=_order)
                 if run:
                     found = pa.RecordBatch.from_pylist(run, schema)
                     found = found.append_column("place", pa.array(range(len(run)), pa.int32()))
