@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 # Made-up texts with signs that tokenizers treat in their own way.
 TEXTS = ["Plain words, and they're split.", "", None, "  two  spaces \n\n\tand tabs ", "Ünïcödé 漢字 🙂",
-         "<|endoftext|> <s> \x00\x01", "a" * 3000, "word " * 6000, "x y   z", "it's IT'S 12345 6.7"]
+         "<|endoftext|> <s> \x00\x01", "a" * 3000, "word " * 6000,
+         "\u0085\u00a0 \u3000ß", "x y   z", "it's IT'S 12345 6.7"]
 
 
 def test_ids_equal_those_of_the_reference_encoder(documents, tokenizer_folder):
@@ -30,13 +31,14 @@ def test_packed_pieces_hold_every_token_once(documents, tokenizer_folder):
         tokenizer = text.read()
     plain = Tokenizer.from_str(tokenizer)
     plain.encode_special_tokens = True
-    pieces = packing.token_pieces(documents(TEXTS), tokenizer)
+    texts = [*TEXTS, "x" + " " * 2_000_000 + "y\n"]
+    pieces = packing.token_pieces(documents(texts), tokenizer)
     held, places = defaultdict(bytes), defaultdict(list)
     for row in sorted(packing.pack(pieces).collect(), key=lambda r: (r.doc_id, r.piece)):
         assert row.start * 4 == len(held[row.doc_id])
         held[row.doc_id] += bytes(row.tokens)
         places[row.sequence_id].append((row.offset, row.length))
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
         assert held[i] == b"".join(x.to_bytes(4, "little") for x in ids)
     for sequence in places.values():
