@@ -6,10 +6,11 @@ consistent weighted sampling picks shingles so that two documents share a pick a
 their weighted Jaccard similarity says.  Documents that share a band of picks are compared
 exactly.
 
-Within a band's group every document is compared with the one of the smallest id, and those that
-pass are connected to it.  The others are compared with a few connected ones.  What is still open
-then meets the whole group in tiles, by its picks first.  So a large group of near copies takes
-few comparisons, and none that could connect it is left out.
+Within a band's group every document is compared with the one of the smallest id.  Where that
+leaves some open, small groups are compared as a whole, and in large ones the open documents meet
+a few central ones.  Only documents that are still not connected then meet the whole group in
+tiles, by their picks first.  So a large group of near copies takes few comparisons, and none that
+could connect it is left out.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ SIMILARITY = 0.8
 BANDS, BAND_PICKS = 14, 4
 #: Similar documents share fewer of their picks with a probability of about 0.000004.
 LEAST_SHARED = 0.55
-#: About how many connected ones an open document meets first, and how many a tile holds.
-MET_FIRST, TILE_DOCUMENTS = 16, 2048
+#: Largest group compared as a whole.  Larger ones are dealt into tiles of about so many
+#: documents, which meet the most central ones of their tile first.
+SMALL_GROUP, TILE_DOCUMENTS, CENTRAL = 16, 2048, 4
 #: From this share of all documents on, a shingle weighs less, down to the least weight.
 COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
 #: Slices of text whose shingles are counted together, and the share reported of them.
@@ -236,17 +238,36 @@ def sharing_picks(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(keep, pairs.drop("picks", "other_picks").schema)
 
 
+def central_pairs(rows: pa.Table) -> pa.Table:
+    """Pairs of each open text of a tile with the most central texts there.
+
+    Those hold the commonest picks.  If a group's texts were all made from one of them, that one
+    is among them, though few others may be similar to each other.
+    """
+    rows = rows.sort_by("id")
+    ids, picks, settled = rows["id"].to_numpy(), signs(rows["picks"]), rows["settled"].to_numpy()
+    commonest = [np.bincount(column).argmax() for column in picks.T]
+    central = np.argsort(-(picks == commonest).sum(axis=1), kind="stable")[:CENTRAL]
+    i, j = np.nonzero((picks[:, None] == picks[central]).mean(axis=2) >= LEAST_SHARED)
+    j = central[j]
+    apart = (i != j) & ~(settled[i] & settled[j])
+    i, j = ids[i[apart]], ids[j[apart]]
+    return pa.table({"a": np.minimum(i, j), "b": np.maximum(i, j)})
+
+
 def tile_pairs(key: tuple, rows: pa.Table) -> pa.Table:
-    """Pairs between two tiles of a group that share enough picks; one at least is open."""
+    """Pairs between two tiles of a group that share enough picks and aren't connected yet."""
     rows = rows.sort_by("id")
-    tile, settled = rows["tile"].to_numpy(), rows["settled"].to_numpy()
+    tile, component = rows["tile"].to_numpy(), rows["component"].to_numpy()
     ids, picks = rows["id"].to_numpy(), signs(rows["picks"])
+    value, often = np.unique(component, return_counts=True)
+    outside = component != value[often.argmax()]
     found_a, found_b = [ids[:0]], [ids[:0]]
     for one, other in {(key[1].as_py(), key[2].as_py()), (key[2].as_py(), key[1].as_py())}:
         rest = np.flatnonzero(tile == other)
-        for i in np.flatnonzero((tile == one) & ~settled):
-            alike = rest[(picks[rest] == picks[i]).mean(axis=1) >= LEAST_SHARED]
-            alike = alike[alike != i]
+        for i in np.flatnonzero((tile == one) & outside):
+            apart = rest[component[rest] != component[i]]
+            alike = apart[(picks[apart] == picks[i]).mean(axis=1) >= LEAST_SHARED]
             found_a.append(np.minimum(ids[alike], ids[i]))
             found_b.append(np.maximum(ids[alike], ids[i]))
     return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
@@ -256,9 +277,8 @@ def close_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame], l
                 ) -> DataFrame:
     """Links ``a``, ``b`` that connect whatever is similar within each group.
 
-    ``compare`` tells which pairs are similar.  A text is settled in a group once it is linked to
-    a settled one; the first is from the start.  Texts whose weights differ too much can't be
-    similar.
+    ``compare`` tells which pairs are similar.  A text is settled in a group if it is linked to
+    the first one there.  Texts whose weights differ too much can't be similar.
     """
     may_pass = lambda a, b: F.least(a, b) >= least * F.greatest(a, b)
     similar_pairs = lambda pairs, name: saved(
@@ -273,40 +293,33 @@ def close_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame], l
     members = members.withColumn("first_id", F.col("first.id")).join(
         linked, ["first_id", "id"], "left").select("band", "id", "weight", "picks", "n", (
             F.col("linked").isNotNull() | (F.col("id") == F.col("first_id"))).alias("settled"))
-    members = saved(in_open_groups(members), "open-members")
+    open_groups = members.where("not settled").select("band").distinct()
+    members = saved(members.join(open_groups, "band", "left_semi"), "open-members")
 
     # Small groups are compared as a whole here, which finishes them.
-    dealt = members.withColumn("slots", F.ceil(F.col("n") / MET_FIRST)).withColumn(
-        "slot", F.pmod(F.xxhash64("id"), "slots"))
-    other = dealt.select("band", "slot", *(F.col(c).alias(f"other_{c}")
-                                           for c in ("id", "settled", "weight", "picks")))
-    pairs = dealt.where("not settled").join(other, ["band", "slot"]).where(
+    small = members.where(F.col("n") <= SMALL_GROUP)
+    other = small.select("band", *(F.col(c).alias(f"other_{c}") for c in ("id", "weight", "picks")))
+    pairs = sharing_picks(small.where("not settled").join(other, "band").where(
         (F.col("id") != F.col("other_id")) & may_pass(F.col("weight"), F.col("other_weight"))
-        & (F.col("other_settled") | (F.col("slots") == 1)))
-    pairs = saved(sharing_picks(pairs.select(
-        "band", "id", "other_settled", "picks", "other_picks", F.least("id", "other_id").alias("a"),
-        F.greatest("id", "other_id").alias("b"))), "open-pairs")
-    to_some = similar_pairs(pairs, "links-to-some")
-    now = pairs.where("other_settled").join(to_some, ["a", "b"], "left_semi").select(
-        "band", "id", F.lit(True).alias("now")).distinct()
-    members = members.where(F.col("n") > MET_FIRST).join(now, ["band", "id"], "left").select(
-        "band", "id", "picks", "n", (F.col("settled") | F.col("now").isNotNull()).alias("settled"))
-
-    tiled = in_open_groups(members).withColumn(
+        ).select("picks", "other_picks", F.least("id", "other_id").alias("a"),
+                 F.greatest("id", "other_id").alias("b")))
+    large = members.where(F.col("n") > SMALL_GROUP).withColumn(
         "tiles", F.ceil(F.col("n") / TILE_DOCUMENTS)).withColumn(
-        "tile", F.pmod(F.xxhash64("id"), "tiles")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiled = tiled.select("band", "id", "picks", "settled", "tile",
-                         F.least("tile", "other").alias("low"),
-                         F.greatest("tile", "other").alias("high"))
+        "tile", F.pmod(F.xxhash64("id"), "tiles"))
+    central = large.groupBy("band", "tile").applyInArrow(central_pairs, "a long, b long")
+    joined = saved(components(to_first.union(similar_pairs(pairs.union(central), "links-to-some"))),
+                   "first-components")
+
+    large = large.join(joined, F.col("id") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    apart = large.groupBy("band").agg(F.min("component").alias("least"),
+                                      F.max("component").alias("most")).where("least < most")
+    tiled = large.join(apart, "band", "left_semi").withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "band", "id", "picks", "component", "tile", F.least("tile", "other").alias("low"),
+        F.greatest("tile", "other").alias("high"))
     rest = tiled.groupBy("band", "low", "high").applyInArrow(tile_pairs, "a long, b long")
-    return to_first.union(to_some).union(similar_pairs(rest, "links-to-rest"))
-
-
-def in_open_groups(members: DataFrame) -> DataFrame:
-    """Members of groups in which some text isn't settled."""
-    return members.join(members.where("not settled").select("band").distinct(), "band",
-                        "left_semi")
+    return joined.toDF("a", "b").union(similar_pairs(rest, "links-to-rest"))
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
