@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
@@ -40,6 +40,9 @@ COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
 #: Slices of text whose shingles are counted together, and the share reported of them.
 COUNTED_SLICES, REPORTED_SHARE = 32, 0.001
 
+#: What tells rows apart.  Rows without an id come last; the others are in the order of their ids.
+ROW = "struct<no_id: boolean, id: long, digest: string>"
+
 _ROW_BITS = np.uint64(44)
 
 
@@ -145,12 +148,12 @@ class Sampler:
 
 
 def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``id``, ``digest``, total ``weight``, a byte of each pick, and the ``bands`` of a document."""
+    """``row``, total ``weight``, a byte of each pick, and the ``bands`` of a document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = Sampler(BANDS * BAND_PICKS)
         for batch in batches:
-            for low, high, words in word_slices(batch.column(2)):
+            for low, high, words in word_slices(batch.column(1)):
                 text, shingle, count = shingles(words)
                 weight = weights(shingle, count, common)
                 rows = np.unique(text)
@@ -169,14 +172,14 @@ def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
                 at = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 total = np.bincount(text, weight, high - low)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
-                     pa.array(total, pa.float64()), pa.array([r.tobytes() for r in signs]),
+                    [batch.column(0).slice(low, high - low), pa.array(total, pa.float64()),
+                     pa.array([r.tobytes() for r in signs]),
                      pa.ListArray.from_arrays(pa.array(at), pa.array(
                          bands.reshape(-1).view(np.int64)))],
-                    names=["id", "digest", "weight", "picks", "bands"])
+                    names=["row", "weight", "picks", "bands"])
 
-    return texts.select("id", "digest", "text").mapInArrow(
-        sketch, "id long, digest string, weight double, picks binary, bands array<long>")
+    return texts.select("row", "text").mapInArrow(
+        sketch, f"row {ROW}, weight double, picks binary, bands array<long>")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray],
@@ -322,34 +325,51 @@ def close_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame], l
     return joined.toDF("a", "b").union(similar_pairs(rest, "links-to-rest"))
 
 
-def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     least: float = SIMILARITY) -> DataFrame:
-    """The id of each row with ``group_id``, the smallest id among its copies and near copies.
+def row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
+    """The ``ROW`` of each document; null texts count as empty."""
+    row_id = docs[id_column].cast("long")
+    return F.struct(row_id.isNull().alias("no_id"), row_id.alias("id"),
+                    F.md5(F.coalesce(docs[text_column], F.lit(""))).alias("digest")).cast(ROW)
 
-    Ids are longs.  Null texts count as empty, and all empty texts are copies of each other;
-    texts without words are near copies of nothing else.  Chains count: a near copy of a near
-    copy belongs to the group.
+
+def grouped_rows(docs: DataFrame, id_column: str, text_column: str, least: float) -> DataFrame:
+    """The ``row`` of each document and the ``first`` row among its copies and near copies.
+
+    Each distinct text has a number of its own, in the order of its first row, so ids may be null
+    or repeated.
     """
-    text = F.coalesce(docs[text_column], F.lit(""))
-    texts = docs.select(docs[id_column].cast("long").alias("id"), F.md5(text).alias("digest"),
-                        text.alias("text"))
+    texts = docs.select(row_key(docs, id_column, text_column).alias("row"),
+                        F.coalesce(docs[text_column], F.lit("")).alias("text"))
     common = common_shingles(texts)
     sketches = saved(sketched(texts, common), "sketches")
-    distinct = saved(sketches.groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("weight").alias("weight"),
-        F.first("picks").alias("picks"), F.first("bands").alias("bands")), "distinct-texts")
+    distinct = saved(sketches.groupBy("row.digest").agg(
+        F.min("row").alias("row"), F.first("weight").alias("weight"),
+        F.first("picks").alias("picks"), F.first("bands").alias("bands")).orderBy("row")
+        .withColumn("id", F.monotonically_increasing_id()), "distinct-texts")
 
     members = band_members(distinct)
     involved = distinct.join(members.select("id").distinct(), "id", "left_semi")
-    texts = saved(texts.join(involved.select("id", "digest"), ["id", "digest"], "left_semi")
-                  .select("id", "text"), "compared-texts")
-    links = close_links(members, lambda pairs: similar(pairs, texts, common, least), least)
-
-    joined = components(links)
-    groups = distinct.join(joined, distinct["id"] == joined["node"], "left").select(
-        "digest", F.coalesce("component", "id").alias("group_id"))
-    return sketches.select("id", "digest").join(groups, "digest").select(
-        F.col("id").alias(id_column), "group_id")
+    compared = saved(texts.join(involved.select("row", "id"), "row").dropDuplicates(["row"])
+                     .select("id", "text"), "compared-texts")
+    links = close_links(members, lambda pairs: similar(pairs, compared, common, least), least)
+
+    firsts = components(links).join(
+        distinct.select(F.col("id").alias("component"), F.col("row").alias("first")), "component")
+    groups = distinct.join(firsts, distinct["id"] == firsts["node"], "left").select(
+        "digest", F.coalesce("first", "row").alias("first"))
+    return sketches.select("row", "row.digest").join(groups, "digest").select("row", "first")
+
+
+def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                     least: float = SIMILARITY) -> DataFrame:
+    """The id of each row with ``group_id``, the smallest id among its copies and near copies.
+
+    Ids are longs; a group has a null ``group_id`` only if all its ids are null.  Null texts count
+    as empty, and all empty texts are copies of each other; texts without words are near copies of
+    nothing else.  Chains count: a near copy of a near copy belongs to the group.
+    """
+    return grouped_rows(docs, id_column, text_column, least).select(
+        F.col("row.id").alias(id_column), F.col("first.id").alias("group_id"))
 
 
 def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"

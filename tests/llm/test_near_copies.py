@@ -90,3 +90,12 @@ def test_picks_agree_as_often_as_sets_are_alike():
     one, other = (sample(np.zeros(1000, int), shingle[x], weight[x])[0] for x in (a, b))
     alike = weight[200:1000].sum() / weight.sum()
     assert abs((one == other).mean() - alike) < 0.05
+
+
+def test_a_document_without_id_links_others(documents):
+    original = words(8, 150)
+    rows = [(None, original), (4, edited(original, 1, 2)), (5, edited(original, 2, 2))]
+    docs = documents([]).sparkSession.createDataFrame(
+        [(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = near_copy_groups(docs, least=0.7).collect()
+    assert len(found) == 3 and {r.group_id for r in found} == {4}
