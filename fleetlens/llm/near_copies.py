@@ -374,13 +374,19 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                         ) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows of one id count as one."""
-    kept = near_copy_groups(docs, id_column, text_column).where(
-        F.col(id_column) == F.col("group_id")).select(id_column).distinct()
-    return docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
+    """Keep one document of each group: the one with the smallest id, or any if none has an id.
+
+    Rows that share an id are told apart by their texts.
+    """
+    rows = grouped_rows(docs, id_column, text_column, SIMILARITY)
+    name = "_".join([*docs.columns, "row"])  # longer than any column's name, so it is new
+    kept = rows.where("row = first").select(F.col("row").alias(name)).distinct()
+    return docs.withColumn(name, row_key(docs, id_column, text_column)).join(
+        kept, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def grouped_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the group of copies and near copies that it belongs to."""
-    groups = near_copy_groups(table(spark, base, "documents"))
-    return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+    rows = grouped_rows(table(spark, base, "documents"), "doc_id", "text", SIMILARITY)
+    return rows.select(F.col("row.id").alias("doc_id"), F.col("first.id").alias("group_id"),
+                       (F.col("row") == F.col("first")).alias("kept"))

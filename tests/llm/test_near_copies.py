@@ -99,3 +99,11 @@ def test_a_document_without_id_links_others(documents):
         [(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
     found = near_copy_groups(docs, least=0.7).collect()
     assert len(found) == 3 and {r.group_id for r in found} == {4}
+
+
+def test_documents_without_or_with_shared_ids_are_kept(documents):
+    rows = [(None, "this text has no id"), (None, "this text has no id"), (None, "one more of them"),
+            (7, "a text of its own"), (7, "quite another one"), (8, "one more of them")]
+    docs = documents([]).sparkSession.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in without_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], *rows[3:]], key=str)
