@@ -69,7 +69,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     There can't be more than ``1 / COMMON_SHARE`` times the shingles of an average document,
     however many documents there are.  Each run of documents reports the shingles that reach a
-    tenth of that share there, so a share is off by at most a tenth of the bound.
+    tenth of that share there.  Those that may then reach it over all are counted in every document.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,8 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             keep = often >= REPORTED_SHARE * documents
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.append(value[keep].astype(np.int64), -1)),
-                 pa.array(np.append(often[keep], documents))], names=["shingle", "n"])
+                 pa.array(np.append(often[keep], documents)),
+                 pa.array(np.full(keep.sum() + 1, documents))], names=["shingle", "n", "among"])
 
         for batch in batches:
             for low, high, words in word_slices(batch.column(0)):
@@ -93,13 +94,29 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if found:
             yield report()
 
-    counts = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy(
-        "shingle").agg(F.sum("n").alias("n"))
-    counts = saved(counts, "shingle-counts")
+    counts = saved(texts.select("text").mapInArrow(
+        count, "shingle long, n long, among long").groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.sum("among").alias("among")), "shingle-counts")
     total = (counts.where("shingle = -1").first() or (0, 0))[1]
-    rows = counts.where((F.col("shingle") >= 0) & (F.col("n") >= COMMON_SHARE * total)
-                        & (F.col("n") > 1)).orderBy("shingle").toArrow()
-    share = rows["n"].to_numpy() / max(total, 1)
+    most = F.col("n") + REPORTED_SHARE * (total - F.col("among"))
+    likely = counts.where((F.col("shingle") >= 0) & (most >= COMMON_SHARE * total) & (most >= 2)
+                          ).orderBy("shingle").toArrow()["shingle"].to_numpy()
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(likely), np.int64)
+        for batch in batches:
+            for _, _, words in word_slices(batch.column(0)):
+                found = shingles(words)[1].astype(np.int64)
+                at = np.minimum(np.searchsorted(likely, found), len(likely) - 1)
+                n += np.bincount(at[likely[at] == found], minlength=len(likely))
+        yield pa.RecordBatch.from_arrays([pa.array(likely), pa.array(n)], names=["shingle", "n"])
+
+    if not len(likely):
+        return np.zeros(0, np.uint64), np.zeros(0)
+    rows = texts.select("text").mapInArrow(recount, "shingle long, n long").groupBy(
+        "shingle").agg(F.sum("n").alias("n")).where(
+        (F.col("n") >= COMMON_SHARE * total) & (F.col("n") > 1)).orderBy("shingle").toArrow()
+    share = rows["n"].to_numpy() / total
     weight = np.log(1 / np.clip(share, COMMON_SHARE, 1)) / np.log(1 / COMMON_SHARE)
     return rows["shingle"].to_numpy().astype(np.uint64), np.maximum(weight, LEAST_WEIGHT)
 

@@ -107,3 +107,10 @@ def test_documents_without_or_with_shared_ids_are_kept(documents):
     docs = documents([]).sparkSession.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in without_near_copies(docs).collect()]
     assert sorted(kept, key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
+def test_shingles_are_counted_in_every_document(documents):
+    many = documents([f"unique{i}" for i in range(1499)] + ["found in some"]).coalesce(1)
+    few = documents([f"other{i}" for i in range(85)] + ["found in some"] * 15).coalesce(1)
+    shingle, weight = near_copies.common_shingles(many.union(few))
+    assert len(shingle) == len(weight) == 1  # 16 of 1,600
