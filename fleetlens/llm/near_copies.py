@@ -1,7 +1,9 @@
 """Near copies among documents by consistent weighted sampling.
 
 Documents are weighted sets of shingles, five words each.  A shingle weighs how often it
-occurs, times less the more of all documents hold it: boilerplate counts for less.  Improved
+occurs, times less the more of all documents hold it: boilerplate counts for less.  A first pass
+without this discount finds groups of copies, and each counts as one document there, so that a
+large group doesn't discount its own text.  Improved
 consistent weighted sampling picks shingles so that two documents share a pick as often as
 their weighted Jaccard similarity says.  Documents that share a band of picks are compared
 exactly.
@@ -37,6 +39,8 @@ LEAST_SHARED = 0.55
 SMALL_GROUP, TILE_DOCUMENTS, CENTRAL = 16, 2048, 4
 #: From this share of all documents on, a shingle weighs less, down to the least weight.
 COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
+#: Shingles whose picks are drawn at once, few enough to stay in the processor's cache.
+SAMPLED_SHINGLES = 1 << 15
 #: Slices of text whose shingles are counted together, and the share reported of them.
 COUNTED_SLICES, REPORTED_SHARE = 32, 0.001
 
@@ -65,7 +69,7 @@ def shingles(words: Words, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarr
 
 
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in at least ``COMMON_SHARE`` of all documents, sorted, and their weights.
+    """Shingles in at least ``COMMON_SHARE`` of ``texts``, sorted, and their weights.
 
     There can't be more than ``1 / COMMON_SHARE`` times the shingles of an average document,
     however many documents there are.  Each run of documents reports the shingles that reach a
@@ -148,20 +152,33 @@ class Sampler:
     def __call__(self, text: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """One row of picks for each distinct ``text``; equal texts stand together."""
         start = np.flatnonzero(np.diff(text, prepend=-1))
-        size = np.diff(np.append(start, len(text)))
-        log_weight = np.log(weight)
+        bound = np.append(start, len(text))
         out = np.empty((len(start), self.picks), np.uint64)
+        low = 0
+        while low < len(start):
+            high = max(low + 1, int(np.searchsorted(
+                bound, bound[low] + SAMPLED_SHINGLES, "right")) - 1)
+            part = slice(bound[low], bound[high])
+            self._draw(shingle[part], weight[part], start[low:high] - bound[low], out[low:high])
+            low = high
+        return out
+
+    def _draw(self, shingle: np.ndarray, weight: np.ndarray, start: np.ndarray, out: np.ndarray
+              ) -> None:
+        size = np.diff(np.append(start, len(shingle)))
+        other = np.flatnonzero(weight != 1)  # the level of weight 1 is 0
+        log_weight = np.log(weight[other])
+        level = np.zeros(len(shingle))
         for k in range(self.picks):
             bits = mix(shingle, 100 + k)
             rate = self.rate[bits & np.uint64(0xFFFF)]
             shift = (bits >> np.uint64(32)).astype(np.float64) * 2.0**-32
-            level = np.floor(log_weight / rate + shift)
+            level[other] = np.floor(log_weight / rate[other] + shift[other])
             value = self.log_c[bits >> np.uint64(16) & np.uint64(0xFFFF)] - rate * (
                 level - shift + 1)
             least = np.flatnonzero(value == np.repeat(np.minimum.reduceat(value, start), size))
             first = least[np.searchsorted(least, start)]
             out[:, k] = mix(shingle[first] + level[first].astype(np.int64).astype(np.uint64), k)
-        return out
 
 
 def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -349,15 +366,13 @@ def row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
                     F.md5(F.coalesce(docs[text_column], F.lit(""))).alias("digest")).cast(ROW)
 
 
-def grouped_rows(docs: DataFrame, id_column: str, text_column: str, least: float) -> DataFrame:
-    """The ``row`` of each document and the ``first`` row among its copies and near copies.
+def grouped_texts(texts: DataFrame, common: tuple[np.ndarray, np.ndarray], least: float
+                  ) -> DataFrame:
+    """Each ``row`` and the ``first`` row among its copies and near copies.
 
     Each distinct text has a number of its own, in the order of its first row, so ids may be null
     or repeated.
     """
-    texts = docs.select(row_key(docs, id_column, text_column).alias("row"),
-                        F.coalesce(docs[text_column], F.lit("")).alias("text"))
-    common = common_shingles(texts)
     sketches = saved(sketched(texts, common), "sketches")
     distinct = saved(sketches.groupBy("row.digest").agg(
         F.min("row").alias("row"), F.first("weight").alias("weight"),
@@ -377,6 +392,20 @@ def grouped_rows(docs: DataFrame, id_column: str, text_column: str, least: float
     return sketches.select("row", "row.digest").join(groups, "digest").select("row", "first")
 
 
+def grouped_rows(docs: DataFrame, id_column: str, text_column: str, least: float) -> DataFrame:
+    """The ``row`` of each document and the ``first`` row among its copies and near copies.
+
+    How common a shingle is shows in the first rows of the groups found without any discount.
+    """
+    texts = docs.select(row_key(docs, id_column, text_column).alias("row"),
+                        F.coalesce(docs[text_column], F.lit("")).alias("text"))
+    plain = saved(grouped_texts(texts, (np.zeros(0, np.uint64), np.zeros(0)), least), "plain-groups")
+    firsts = plain.where("row = first").select("row").distinct()
+    common = common_shingles(saved(texts.join(firsts, "row", "left_semi").dropDuplicates(["row"])
+                                   .select("text"), "counted-texts"))
+    return grouped_texts(texts, common, least) if len(common[0]) else plain
+
+
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      least: float = SIMILARITY) -> DataFrame:
     """The id of each row with ``group_id``, the smallest id among its copies and near copies.

@@ -25,11 +25,17 @@ def shingle_counts(text):
 
 
 def plain_groups(texts):
-    """Groups by comparing all pairs; few documents, so every shingle may count as common."""
+    """Groups by comparing all pairs; shingles are counted over one document of each group that
+    is found without weights."""
     held = {i: shingle_counts(t or "") for i, t in texts.items()}
-    share = Counter(s for c in held.values() for s in c)
+    firsts = set(groups_of_pairs(texts, held, Counter(), 1).values())
+    share = Counter(s for i in firsts for s in held[i])
+    return groups_of_pairs(texts, held, share, len(firsts))
+
+
+def groups_of_pairs(texts, held, share, documents):
     def weight(s):
-        part = share[s] / len(texts)
+        part = share[s] / documents
         if share[s] < 2 or part < near_copies.COMMON_SHARE:
             return 1
         return max(np.log(1 / part) / np.log(1 / near_copies.COMMON_SHARE),
@@ -109,6 +115,17 @@ def test_documents_without_or_with_shared_ids_are_kept(documents):
     assert sorted(kept, key=str) == sorted([rows[0], *rows[3:]], key=str)
 
 
+def test_a_large_group_does_not_discount_its_own_text(documents):
+    original = words(3, 150)
+    copy = list(original)
+    copy[30] = copy[90] = "changed"  # 136 of 156 shingles are shared
+    texts = {0: " ".join(original), 1: " ".join(copy)}
+    texts |= {i: " ".join([*original, f"end{i}"]) for i in range(2, 10)}
+    texts |= {i: " ".join(words(100 + i, 60)) for i in range(10, 30)}
+    groups = near_copy_groups(documents(texts), least=0.85).toPandas()
+    assert dict(zip(groups.doc_id, groups.group_id)) == {i: 0 if i < 10 else i for i in texts}
+
+
 def test_shingles_are_counted_in_every_document(documents):
     many = documents([f"unique{i}" for i in range(1499)] + ["found in some"]).coalesce(1)
     few = documents([f"other{i}" for i in range(85)] + ["found in some"] * 15).coalesce(1)
