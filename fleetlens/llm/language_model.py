@@ -41,7 +41,7 @@ ENTRY_BITS, SET_BITS = 12, 4
 PART_CHARACTERS = 1 << 25
 BROADCAST_BYTES, COMMON_WORDS = 1 << 27, 1 << 20
 #: Words that a task gathers before it hands on their counts.
-GATHERED_WORDS = 1 << 22
+GATHERED_WORDS = 1 << 21
 
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
