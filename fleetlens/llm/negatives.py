@@ -171,8 +171,10 @@ def met(rows: DataFrame) -> DataFrame:
     """Every vector once for each block of anchors, and every anchor once for each tile.
 
     Rows of one ``block`` and ``tile`` meet in one task; ``asks`` tells the anchors from the
-    vectors they are compared with.
+    vectors they are compared with.  The tasks take long for the little they read, so their number
+    is given.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy("size").agg(
         F.ceil(F.count("*") / TILE_VECTORS).alias("tiles"),
         F.ceil(F.greatest(F.count_if("anchor"), F.lit(1)) / BLOCK_ANCHORS).alias("blocks"))
@@ -186,7 +188,8 @@ def met(rows: DataFrame) -> DataFrame:
         F.when(F.col("anchor"), F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
                                             lambda t: place(block, t, True))
                ).otherwise(F.array().cast("array<struct<block: long, tile: long, asks: boolean>>")))
-    return rows.join(sizes, "size").select(*rows.columns, F.inline(places)).drop("anchor")
+    return rows.join(sizes, "size").select(*rows.columns, F.inline(places)).drop(
+        "anchor").repartition(tasks, "size", "block", "tile")
 
 
 def ranked(rows: DataFrame, group: list[str], name: str, n: int) -> DataFrame:
