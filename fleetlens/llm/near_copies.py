@@ -9,15 +9,15 @@ their weighted Jaccard similarity says.  Documents that share a band of picks ar
 exactly.
 
 Within a band's group every document is compared with the one of the smallest id.  Where that
-leaves some open, small groups are compared as a whole, and in large ones the open documents meet
-a few central ones.  Only documents that are still not connected then meet the whole group in
-tiles, by their picks first.  So a large group of near copies takes few comparisons, and none that
-could connect it is left out.
+leaves some unconnected, the group is dealt into tiles of bounded size, and each tile is compared
+as a whole.  Only groups that are still not connected then compare their tiles with each other.  A
+tile gets the shingles of its documents once and returns only links that connect something new,
+never a row for each pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +34,10 @@ SIMILARITY = 0.8
 BANDS, BAND_PICKS = 14, 4
 #: Similar documents share fewer of their picks with a probability of about 0.000004.
 LEAST_SHARED = 0.55
-#: Largest group compared as a whole.  Larger ones are dealt into tiles of about so many
-#: documents, which meet the most central ones of their tile first.
-SMALL_GROUP, TILE_DOCUMENTS, CENTRAL = 16, 2048, 4
-#: From this share of all documents on, a shingle weighs less, down to the least weight.
-COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
+#: Groups are compared in tiles of documents that weigh about so much together.
+TILE_WEIGHT = 400_000
+#: From this share of all documents on, a shingle weighs less.
+COMMON_SHARE = 0.01
 #: Shingles whose picks are drawn at once, few enough to stay in the processor's cache.
 SAMPLED_SHINGLES = 1 << 15
 #: Slices of text whose shingles are counted together, and the share reported of them.
@@ -68,6 +67,11 @@ def shingles(words: Words, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarr
             keys & ((np.uint64(1) << _ROW_BITS) - np.uint64(1)), count)
 
 
+def inverse_frequency(share: np.ndarray) -> np.ndarray:
+    """Weight of shingles found in a share of all documents; 1 for all up to ``COMMON_SHARE``."""
+    return (1 - np.log(np.maximum(share, COMMON_SHARE))) / (1 - np.log(COMMON_SHARE))
+
+
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in at least ``COMMON_SHARE`` of ``texts``, sorted, and their weights.
 
@@ -121,8 +125,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         "shingle").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= COMMON_SHARE * total) & (F.col("n") > 1)).orderBy("shingle").toArrow()
     share = rows["n"].to_numpy() / total
-    weight = np.log(1 / np.clip(share, COMMON_SHARE, 1)) / np.log(1 / COMMON_SHARE)
-    return rows["shingle"].to_numpy().astype(np.uint64), np.maximum(weight, LEAST_WEIGHT)
+    return rows["shingle"].to_numpy().astype(np.uint64), inverse_frequency(share)
 
 
 def weights(shingle: np.ndarray, count: np.ndarray, common: tuple[np.ndarray, np.ndarray]
@@ -216,27 +219,31 @@ def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
         sketch, f"row {ROW}, weight double, picks binary, bands array<long>")
 
 
+def weighted_sets(texts: pa.Array, common: tuple[np.ndarray, np.ndarray]
+                  ) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted shingles of each text and their weights."""
+    out = []
+    for low, high, words in word_slices(texts):
+        text, shingle, count = shingles(words)
+        weight = weights(shingle, count, common)
+        at = np.searchsorted(text, np.arange(high - low + 1))
+        out += [(shingle[i:j], weight[i:j]) for i, j in zip(at, at[1:])]
+    return out
+
+
 def similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray],
             least: float) -> DataFrame:
     """``a``, ``b`` and whether their weighted Jaccard similarity is ``least`` or more."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-            out = []
-            for low, high, words in word_slices(texts):
-                text, shingle, count = shingles(words)
-                weight = weights(shingle, count, common)
-                at = np.searchsorted(text, np.arange(high - low + 1))
-                out += [(shingle[i:j], weight[i:j]) for i, j in zip(at, at[1:])]
-            return out
-
         for batch in batches:
             for low in range(0, len(batch), 500):
                 some = batch.slice(low, 500)
                 left = some.column(2).dictionary_encode()  # one text stands beside many
-                known = sets(left.dictionary)
+                known = weighted_sets(left.dictionary, common)
                 passed = []
-                for i, (b, weight_b) in zip(left.indices.to_pylist(), sets(some.column(3))):
+                for i, (b, weight_b) in zip(left.indices.to_pylist(),
+                                            weighted_sets(some.column(3), common)):
                     a, weight_a = known[i]
                     at = np.minimum(np.searchsorted(a, b), max(len(a) - 1, 0))
                     both = a[at] == b if len(a) else np.zeros(len(b), bool)
@@ -275,88 +282,94 @@ def sharing_picks(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(keep, pairs.drop("picks", "other_picks").schema)
 
 
-def central_pairs(rows: pa.Table) -> pa.Table:
-    """Pairs of each open text of a tile with the most central texts there.
+def shingle_sets(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``id``, ``shingles`` and their ``weights`` for each text."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 500):
+                some = batch.slice(low, 500)
+                sets = weighted_sets(some.column(1), common)
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), pa.array([x.astype(np.int64) for x, _ in sets],
+                                              pa.list_(pa.int64())),
+                     pa.array([w for _, w in sets], pa.list_(pa.float64()))],
+                    names=["id", "shingles", "weights"])
 
-    Those hold the commonest picks.  If a group's texts were all made from one of them, that one
-    is among them, though few others may be similar to each other.
+    return texts.select("id", "text").mapInArrow(
+        measure, "id long, shingles array<long>, weights array<double>")
+
+
+def tile_links(rows: pa.Table, least: float) -> pa.Table:
+    """Links ``a``, ``b`` that connect the components of similar documents in these rows.
+
+    A document outside the largest component is compared with all others at once: its weights are
+    spread over the shingles, and each document sums up the smaller one of both weights.
     """
     rows = rows.sort_by("id")
-    ids, picks, settled = rows["id"].to_numpy(), signs(rows["picks"]), rows["settled"].to_numpy()
-    commonest = [np.bincount(column).argmax() for column in picks.T]
-    central = np.argsort(-(picks == commonest).sum(axis=1), kind="stable")[:CENTRAL]
-    i, j = np.nonzero((picks[:, None] == picks[central]).mean(axis=2) >= LEAST_SHARED)
-    j = central[j]
-    apart = (i != j) & ~(settled[i] & settled[j])
-    i, j = ids[i[apart]], ids[j[apart]]
-    return pa.table({"a": np.minimum(i, j), "b": np.maximum(i, j)})
-
-
-def tile_pairs(key: tuple, rows: pa.Table) -> pa.Table:
-    """Pairs between two tiles of a group that share enough picks and aren't connected yet."""
-    rows = rows.sort_by("id")
-    tile, component = rows["tile"].to_numpy(), rows["component"].to_numpy()
-    ids, picks = rows["id"].to_numpy(), signs(rows["picks"])
+    ids, component = rows["id"].to_numpy(), rows["component"].to_numpy().copy()
+    flat = lambda name: np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks])
+    size = np.concatenate([c.value_lengths().to_numpy() for c in rows["shingles"].chunks])
+    at = np.concatenate([[0], np.cumsum(size)])
+    known, shingle = np.unique(flat("shingles"), return_inverse=True)
+    weight, spread = flat("weights"), np.zeros(len(known))
+    total = np.add.reduceat(weight, at[:-1])  # no document here is without a shingle
     value, often = np.unique(component, return_counts=True)
-    outside = component != value[often.argmax()]
-    found_a, found_b = [ids[:0]], [ids[:0]]
-    for one, other in {(key[1].as_py(), key[2].as_py()), (key[2].as_py(), key[1].as_py())}:
-        rest = np.flatnonzero(tile == other)
-        for i in np.flatnonzero((tile == one) & outside):
-            apart = rest[component[rest] != component[i]]
-            alike = apart[(picks[apart] == picks[i]).mean(axis=1) >= LEAST_SHARED]
-            found_a.append(np.minimum(ids[alike], ids[i]))
-            found_b.append(np.maximum(ids[alike], ids[i]))
-    return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
-
-
-def close_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame], least: float
-                ) -> DataFrame:
+    largest, links = value[often.argmax()], []
+    for i in np.flatnonzero(component != largest):
+        if component[i] == largest:
+            continue
+        own = slice(at[i], at[i + 1])
+        spread[shingle[own]] = weight[own]
+        shared = np.add.reduceat(np.minimum(spread[shingle], weight), at[:-1])
+        spread[shingle[own]] = 0
+        close = np.flatnonzero((shared >= least * (total + total[i] - shared))
+                               & (component != component[i]))
+        found, first = np.unique(component[close], return_index=True)
+        links += [(ids[i], ids[j]) for j in close[first]]
+        together = np.append(found, component[i])
+        component[np.isin(component, together)] = largest if largest in found else component[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def close_links(members: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray],
+                least: float) -> DataFrame:
     """Links ``a``, ``b`` that connect whatever is similar within each group.
 
-    ``compare`` tells which pairs are similar.  A text is settled in a group if it is linked to
-    the first one there.  Texts whose weights differ too much can't be similar.
+    Texts whose weights differ too much can't be similar.
     """
-    may_pass = lambda a, b: F.least(a, b) >= least * F.greatest(a, b)
-    similar_pairs = lambda pairs, name: saved(
-        compare(pairs.select("a", "b").distinct()).where("similar").select("a", "b"), name)
-    with_first = members.where((F.col("id") != F.col("first.id"))
-                               & may_pass(F.col("first.weight"), F.col("weight")))
-    to_first = similar_pairs(sharing_picks(with_first.select(
+    pairs = members.where((F.col("id") != F.col("first.id")) & (
+        F.least("first.weight", "weight") >= least * F.greatest("first.weight", "weight")))
+    pairs = sharing_picks(pairs.select(
         F.col("first.id").alias("a"), F.col("id").alias("b"), "picks",
-        F.col("first.picks").alias("other_picks")).distinct()), "links-to-first")
-    linked = to_first.select(F.col("a").alias("first_id"), F.col("b").alias("id"),
-                             F.lit(True).alias("linked"))
-    members = members.withColumn("first_id", F.col("first.id")).join(
-        linked, ["first_id", "id"], "left").select("band", "id", "weight", "picks", "n", (
-            F.col("linked").isNotNull() | (F.col("id") == F.col("first_id"))).alias("settled"))
-    open_groups = members.where("not settled").select("band").distinct()
-    members = saved(members.join(open_groups, "band", "left_semi"), "open-members")
-
-    # Small groups are compared as a whole here, which finishes them.
-    small = members.where(F.col("n") <= SMALL_GROUP)
-    other = small.select("band", *(F.col(c).alias(f"other_{c}") for c in ("id", "weight", "picks")))
-    pairs = sharing_picks(small.where("not settled").join(other, "band").where(
-        (F.col("id") != F.col("other_id")) & may_pass(F.col("weight"), F.col("other_weight"))
-        ).select("picks", "other_picks", F.least("id", "other_id").alias("a"),
-                 F.greatest("id", "other_id").alias("b")))
-    large = members.where(F.col("n") > SMALL_GROUP).withColumn(
-        "tiles", F.ceil(F.col("n") / TILE_DOCUMENTS)).withColumn(
-        "tile", F.pmod(F.xxhash64("id"), "tiles"))
-    central = large.groupBy("band", "tile").applyInArrow(central_pairs, "a long, b long")
-    joined = saved(components(to_first.union(similar_pairs(pairs.union(central), "links-to-some"))),
-                   "first-components")
-
-    large = large.join(joined, F.col("id") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    apart = large.groupBy("band").agg(F.min("component").alias("least"),
-                                      F.max("component").alias("most")).where("least < most")
-    tiled = large.join(apart, "band", "left_semi").withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "band", "id", "picks", "component", "tile", F.least("tile", "other").alias("low"),
-        F.greatest("tile", "other").alias("high"))
-    rest = tiled.groupBy("band", "low", "high").applyInArrow(tile_pairs, "a long, b long")
-    return joined.toDF("a", "b").union(similar_pairs(rest, "links-to-rest"))
+        F.col("first.picks").alias("other_picks")).distinct())
+    links = saved(similar(pairs.distinct(), texts, common, least).where("similar").select("a", "b"),
+                  "links-to-first")
+    sets = None
+    for step in ("within-tiles", "between-tiles"):
+        joined = saved(components(links), "components")
+        rows = members.join(joined, F.col("id") == F.col("node"), "left").select(
+            "band", "id", "weight", F.coalesce("component", "id").alias("component"))
+        apart = rows.groupBy("band").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.ceil(F.sum("weight") / TILE_WEIGHT).alias("tiles")).where("low < high").select(
+            "band", "tiles")
+        rows = rows.join(apart if sets is None else apart.where("tiles > 1"), "band").withColumn(
+            "tile", F.pmod(F.xxhash64("id"), "tiles"))
+        if sets is None:
+            rows = saved(rows, "open-members")
+            sets = saved(shingle_sets(texts.join(rows.select("id").distinct(), "id", "left_semi"),
+                                      common), "shingle-sets")
+            rows = rows.withColumn("other", F.col("tile"))
+        else:
+            rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            rows = rows.where("other != tile")
+        found = rows.join(sets, "id").select(
+            "band", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"),
+            "id", "component", "shingles", "weights").groupBy("band", "one", "two").applyInArrow(
+            lambda rows: tile_links(rows, least), "a long, b long")
+        links = saved(joined.toDF("a", "b").union(found), f"links-{step}")
+    return links
 
 
 def row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
@@ -383,7 +396,7 @@ def grouped_texts(texts: DataFrame, common: tuple[np.ndarray, np.ndarray], least
     involved = distinct.join(members.select("id").distinct(), "id", "left_semi")
     compared = saved(texts.join(involved.select("row", "id"), "row").dropDuplicates(["row"])
                      .select("id", "text"), "compared-texts")
-    links = close_links(members, lambda pairs: similar(pairs, compared, common, least), least)
+    links = close_links(members, compared, common, least)
 
     firsts = components(links).join(
         distinct.select(F.col("id").alias("component"), F.col("row").alias("first")), "component")

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from fleetlens.llm import near_copies
 from fleetlens.llm.near_copies import near_copy_groups, without_near_copies
@@ -33,13 +34,21 @@ def plain_groups(texts):
     return groups_of_pairs(texts, held, share, len(firsts))
 
 
+def connected(nodes, links):
+    """The smallest node that each one is connected to."""
+    group = {i: i for i in nodes}
+    for _ in nodes:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
 def groups_of_pairs(texts, held, share, documents):
     def weight(s):
         part = share[s] / documents
         if share[s] < 2 or part < near_copies.COMMON_SHARE:
             return 1
-        return max(np.log(1 / part) / np.log(1 / near_copies.COMMON_SHARE),
-                   near_copies.LEAST_WEIGHT)
+        return (1 + np.log(1 / part)) / (1 + np.log(1 / near_copies.COMMON_SHARE))
     group = {i: i for i in texts}
     def find(i):
         while group[i] != i:
@@ -73,10 +82,39 @@ def test_a_large_group_is_connected(documents):
     original = words(1, 120)
     texts = {i: " ".join(edited(original, i, 2)) for i in range(200)}
     texts |= {1000 + i: " ".join(words(5000 + i, 100)) for i in range(20)}
-    groups = near_copy_groups(documents(texts)).toPandas().set_index("doc_id").group_id
-    expected = plain_groups(texts)
-    assert (groups == [expected[i] for i in groups.index]).mean() > 0.99
-    assert (groups[groups.index >= 1000] == groups.index[groups.index >= 1000]).all()
+    groups = near_copy_groups(documents(texts)).toPandas()
+    assert dict(zip(groups.doc_id, groups.group_id)) == plain_groups(texts)
+
+
+def test_tiles_of_a_group_meet(documents, monkeypatch):
+    """Chains of similar texts that all share passages with the first one."""
+    monkeypatch.setattr(near_copies, "TILE_WEIGHT", 2000)
+    original, texts = words(1, 120), {}
+    for chain in range(8):
+        changed = original
+        for step in range(10):
+            changed = edited(changed, 10 * chain + step, 1)
+            texts[len(texts)] = " ".join(changed)
+    groups = near_copy_groups(documents(texts)).toPandas()
+    assert dict(zip(groups.doc_id, groups.group_id)) == plain_groups(texts)
+
+
+def test_links_within_a_tile_connect_all_similar_documents():
+    draw, texts = np.random.default_rng(4), {}
+    for base in range(6):
+        for _ in range(15):
+            some = np.sort(draw.choice(1000, 60, replace=False)) if not _ % 5 else some
+            texts[len(texts)] = np.sort(np.unique(np.append(some[3:], draw.integers(0, 1000, 3))))
+    rows = pa.table({"id": list(texts), "component": list(texts),
+                     "shingles": pa.array([x.tolist() for x in texts.values()]),
+                     "weights": pa.array([(1.0 + x % 3).tolist() for x in texts.values()])})
+    found = near_copies.tile_links(rows, 0.7).to_pylist()
+    alike = {(i, j) for i in texts for j in texts if i < j
+             and (1.0 + np.intersect1d(texts[i], texts[j]) % 3).sum()
+             >= 0.7 * (1.0 + np.union1d(texts[i], texts[j]) % 3).sum()}
+    assert {(min(r.values()), max(r.values())) for r in found} <= alike
+    assert connected(texts, [tuple(r.values()) for r in found]) == connected(texts, alike)
+    assert len(found) == len(texts) - len(set(connected(texts, alike).values()))
 
 
 def test_kept_documents_have_all_columns(documents):
