@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import bucket_start, in_window, percent_text, ts
 from fleetlens.operators.points import dedupe_points
+from fleetlens.operators.ranges import numbered
 from fleetlens.sources.rules import Rule
 
 HEARTBEAT_ITEM = "disk_status"
@@ -149,17 +150,26 @@ def health_summary(points: DataFrame, inventory: DataFrame, rules: list[Rule],
     return reduce(lambda a, b: a.unionByName(b), parts).select(*FINDING_COLUMNS)
 
 
+def report_keys(rules: list[Rule]) -> list[Column]:
+    """What a printed report is sorted by: the check in the order of ``rules``, then host, value
+    (numerically), mount and time.  Subjects not among ``rules`` come last, by name.
+    """
+    rank = F.lit(len(rules))
+    for i, rule in reversed(list(enumerate(rules))):
+        rank = F.when(F.col("subject") == rule.subject, F.lit(i)).otherwise(rank)
+    return [rank, *(F.col(c).asc_nulls_first()
+                    for c in ("subject", "host", "item_value", "item_tag", "time"))]
+
+
 def report_order(findings: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Findings sorted for a printed report: by check in the order of ``rules``,
-    then host, value (numerically) and mount.
+    """Findings sorted for a printed report.
 
     A global sort (sampled range partitioning), so it stays distributed; only
     the final presentation needs it, the findings table itself has no order.
-    Subjects not among ``rules`` come last.
     """
-    rank = F.lit(len(rules))
-    for i, rule in reversed(list(enumerate(rules))):
-        rank = F.when(F.col("subject") == rule.subject, F.lit(i)).otherwise(rank)
-    return findings.orderBy(rank, F.col("host").asc_nulls_first(),
-                            F.col("item_value").asc_nulls_first(),
-                            F.col("item_tag").asc_nulls_first())
+    return findings.orderBy(*report_keys(rules))
+
+
+def numbered_report(findings: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Findings with their ``position`` in a printed report, from 1 on without gaps."""
+    return numbered(findings, report_keys(rules), "position").select("position", *FINDING_COLUMNS)

@@ -1,10 +1,9 @@
 """Keyed merges into Parquet tables: last-write-wins points and current values.
 
-Without a transactional table format, a merge rewrites only the partitions a
-batch touches: read those partitions, union the batch, keep the winner per
-key, checkpoint (the result is read from the folder it replaces), and write it
-back with dynamic partition overwrite.  Re-applying a batch, or applying
-batches in any order, gives the same table because the winner is a maximum.
+A merge rewrites only the partitions a batch touches: read those partitions,
+union the batch, keep the winner per key, and write them as a new version that
+readers see once it is complete.  Re-applying a batch, or applying batches in
+any order, gives the same table because the winner is a maximum.
 """
 
 from __future__ import annotations
@@ -14,8 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import is_finite
 from fleetlens.operators.points import POINT_COLUMNS, POINT_KEY, SERIES_KEY, dedupe_points
-from fleetlens.operators.store import STORE_COLUMNS, with_date
-from fleetlens.sources.tables import path_exists
+from fleetlens.operators.store import replace_partitions, stored_points, with_date
 
 CURRENT_VALUES = (
     "host STRING, item STRING, item_tag STRING, time TIMESTAMP, item_value DOUBLE, "
@@ -23,10 +21,6 @@ CURRENT_VALUES = (
 )
 
 
-def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
-
-
 def _touched(batch: DataFrame, columns: list[str]) -> list[tuple]:
     return [tuple(r) for r in batch.select(*columns).distinct().collect()]
 
@@ -50,15 +44,9 @@ def merge_points(spark: SparkSession, batch: DataFrame, path: str) -> None:
     touched = _touched(incoming, ["item", "date"])
     if not touched:
         return
-    existing = _read_or_none(spark, STORE_COLUMNS, path)
-    combined = incoming
-    if existing is not None:
-        old = _in_partitions(spark, existing, touched)
-        combined = old.select(*POINT_COLUMNS, "date").unionByName(incoming)
-    merged = dedupe_points(combined.drop("date"))
-    merged = with_date(merged).checkpoint()
-    (merged.hint("rebalance", "item", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("item", "date").parquet(path))
+    old = _in_partitions(spark, stored_points(spark, path), touched)
+    merged = dedupe_points(old.select(*POINT_COLUMNS).unionByName(incoming.select(*POINT_COLUMNS)))
+    replace_partitions(spark, path, merged, incoming)
 
 
 def batch_current_values(batch: DataFrame) -> DataFrame:

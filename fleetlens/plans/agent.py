@@ -54,7 +54,7 @@ def collection_cycle_job(spark: SparkSession, base: str) -> DataFrame:
     raw = _raw(spark, base)
     return cycle.run_cycle(
         spark, raw["mount_snapshots"], raw["process_snapshots"], raw["collection_runs"],
-        raw["log_lines"], raw["log_offsets"], f"{state}/metrics", f"{state}/log_offsets",
+        raw["log_lines"], raw["log_offsets"], state,
     )
 
 

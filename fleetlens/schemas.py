@@ -25,6 +25,10 @@ MOUNT_SNAPSHOTS = (
 PROCESS_SNAPSHOTS = "host STRING, time TIMESTAMP, line STRING"
 LOG_LINES = "host STRING, time TIMESTAMP, file STRING, inode BIGINT, line_no BIGINT, line STRING"
 LOG_OFFSETS = "host STRING, file STRING, inode BIGINT, next_line BIGINT"
+AGENT_SETTINGS = (
+    "host STRING, data_centre STRING, time_zone STRING, excluded_paths ARRAY<STRING>"
+)
+AGENT_FILE_LINES = "file STRING, line_no BIGINT, text STRING"
 FINDINGS = (
     "subject STRING, host STRING, time TIMESTAMP, item_value DOUBLE, item_tag STRING, "
     "value_text STRING"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # One CSV field per match, with the separator after it: a double-quoted field
 # (with "" escapes) or plain text.  The end of the line gives one more, empty field.
-CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
+# The possessive quantifiers keep long fields from overflowing the matcher's stack.
+CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*)(?:,|$)'
 
 
 def csv_fields(text: Column) -> Column:
@@ -74,3 +75,14 @@ def host_roles(inventory_lines: DataFrame) -> DataFrame:
         F.col("hostname").isNotNull() & (F.col("hostname") != ""))
     role = F.when(F.col("role") != "", F.col("role"))
     return records.groupBy("hostname").agg(F.min(role).alias("role"))
+
+
+def host_owners(inventory_lines: DataFrame) -> DataFrame:
+    """``host, owner``: the distinct owners named in the records of each listed host.
+
+    White space around an owner doesn't count, and empty owners are left out.
+    """
+    owner = F.regexp_replace("owner", r"^\s+|\s+$", "")
+    return inventory_records(inventory_lines, ["hostname", "owner"]).select(
+        F.col("hostname").alias("host"), owner.alias("owner")).where(
+        (F.col("host") != "") & (F.col("owner") != "")).distinct()

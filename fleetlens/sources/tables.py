@@ -16,6 +16,8 @@ SCHEMAS = {
     "process_snapshots": schemas.PROCESS_SNAPSHOTS,
     "log_lines": schemas.LOG_LINES,
     "log_offsets": schemas.LOG_OFFSETS,
+    "agent_settings": schemas.AGENT_SETTINGS,
+    "agent_file_lines": schemas.AGENT_FILE_LINES,
 }
 
 

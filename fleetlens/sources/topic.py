@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.ranges import numbered
+
 
 def from_kafka_rows(kafka: DataFrame) -> DataFrame:
     """Project rows of Spark's Kafka source (batch or stream) to topic records."""
@@ -19,6 +21,13 @@ def from_kafka_rows(kafka: DataFrame) -> DataFrame:
     )
 
 
+def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    """All records that the metric topic holds now.  Needs the Kafka connector, too."""
+    return from_kafka_rows(
+        spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic).load())
+
+
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                  starting_offsets: str = "earliest") -> DataFrame:
     """Stream the metric topic.  Needs the Spark Kafka connector on the classpath.
@@ -40,16 +49,19 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 def line_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Read wire-line text files (any folder depth) as topic records.
 
-    A file is one partition of the feed: its lines take the file's modification
-    time as arrival time and a unique increasing offset.
+    Lines take their file's modification time as arrival time.  Offsets grow with that time, then
+    with the file's name and the place in the file, so of two writes the later one wins however
+    Spark reads the files.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    text = reader.text(path).select("value", "_metadata.file_modification_time")
-    return text.select(
-        F.lit(0).alias("topic_partition"),
-        F.monotonically_increasing_id().alias("topic_offset"),
+    text = reader.text(path).select(
+        "value", "_metadata.file_modification_time", "_metadata.file_path",
+        "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
+    order = [F.col(c) for c in ("file_modification_time", "file_path", "file_block_start", "place")]
+    return numbered(text, order, "topic_offset").select(
+        F.lit(0).alias("topic_partition"), "topic_offset",
         F.col("file_modification_time").alias("ingest_time"),
         "value",
     )
