@@ -5,6 +5,8 @@ checkpoint and returns the same table."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from fleetlens.plans.findings import FINDINGS_OVER_TIME_SQL, _replay_sql
 from fleetlens.plans.ingest import INGEST_METRIC_LINES_SQL
 from fleetlens.plans.common import (MODULE, REPLAY_END, REPLAY_START, STEP, inventory,
                                     output_path, rules_in_force, table)
-from fleetlens.schemas import FINDINGS, INGESTED_POINTS
+from fleetlens.schemas import FINDINGS
 from fleetlens.session import use_utc
 from fleetlens.sources.tables import stream_table_file
 from fleetlens.streaming import clock, ingest, memory, merges
@@ -25,6 +27,8 @@ from fleetlens.streaming.breaches import WindowBreaches
 from fleetlens.streaming.runner import finish, run_batches
 
 BREACH_END = utc("2024-05-06 10:20:00")
+#: How late a point may be before the windows that it belongs to are final.
+LATENESS = timedelta(hours=3)
 
 
 def _paths(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
@@ -37,9 +41,8 @@ def stream_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     root, ck = _paths(spark, "ingest", base)
     lines = stream_table_file(spark, base, "metric_lines")
     finish(ingest.store_records(ingest.ingest_stream(lines, MODULE), f"{root}/points", ck))
-    stored = spark.read.schema(INGESTED_POINTS + ", date DATE").parquet(f"{root}/points")
-    return stored.select("topic_partition", "seq", "host", "time", "item", "item_value",
-                         "item_tag")
+    return ingest.stored_records(spark, f"{root}/points").select(
+        "topic_partition", "seq", "host", "time", "item", "item_value", "item_tag")
 
 
 def stream_dedupe_upsert_job(spark: SparkSession, base: str) -> DataFrame:
@@ -65,14 +68,17 @@ def stream_memory_counts_job(spark: SparkSession, base: str) -> DataFrame:
     runs = stream_table_file(spark, base, "collection_runs")
     lines = stream_table_file(spark, base, "log_lines")
     finish(memory.keep_runs(runs, root, f"{ck}/runs"))
-    finish(memory.keep_error_lines(lines, table(spark, base, "log_offsets"), root, f"{ck}/lines"))
+    offsets = table(spark, base, "log_offsets")
+    finish(memory.keep_error_lines(lines, offsets, root, f"{ck}/lines"))
+    memory.save_cursors(spark, root, offsets)
     return memory.read_counts(spark, root)
 
 
 def stream_window_breaches_job(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root, ck = _paths(spark, "window_breaches", base)
-    job = WindowBreaches(rules_in_force(spark, base), REPLAY_START, BREACH_END, STEP, root)
+    job = WindowBreaches(rules_in_force(spark, base), REPLAY_START, BREACH_END, STEP, root,
+                         LATENESS)
     points = stream_table_file(spark, base, "metric_points")
     finish(job.start_query(points, ck))
     return job.results(spark)

@@ -1,11 +1,12 @@
 """Threshold findings per evaluation window, as points stream in.
 
-Each micro-batch merges its points into a last-write-wins store.  An evaluation time is reached
-once some point's time has passed it.  A batch evaluates the times that it reaches, and again
-those whose window one of its points falls into, however late.  Stopping a run closes nothing.
+Each micro-batch merges its points into a last-write-wins store.  Event time has progressed to the
+latest point's time.  An evaluation time is final once progress has passed it by the stated
+lateness; it is then evaluated once.  Points that arrive even later are not lost: the final times
+whose windows they fall into are evaluated again, which is marked as a correction.
 
-Findings are kept by the batch that evaluated them, with one row that says so even if nothing
-was found; the last evaluation of a time counts.
+A batch's findings, the times it evaluated and its progress are saved together, so a batch that
+stops half-way is made again as a whole.  The last evaluation of a time counts.
 """
 
 from __future__ import annotations
@@ -16,76 +17,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.operators.replay import findings_over_time, tick_count
+from fleetlens.operators.replay import findings_over_time, tick_count, tick_range
 from fleetlens.operators.store import read_points
 from fleetlens.operators.upsert import merge_points
+from fleetlens.operators.versions import commit, committed
 from fleetlens.schemas import TIMED_FINDINGS
 from fleetlens.sources.rules import Rule
 from fleetlens.sources.tables import path_exists
-from fleetlens.streaming.runner import latest_marker, write_marker
+
+EVALUATIONS = "as_of TIMESTAMP, correction BOOLEAN"
 
 
 class WindowBreaches:
     """Streaming evaluation of threshold rules at ``start, start + step, ... <= end``."""
 
     def __init__(self, rules: list[Rule], start: datetime, end: datetime, step: timedelta,
-                 root: str):
+                 root: str, lateness: timedelta = timedelta(0)):
         self.rules = [r for r in rules if not r.is_absence]
+        self.items = sorted({r.item for r in self.rules})
         self.lookback = max((r.lookback for r in self.rules), default=timedelta(0))
-        self.step = step
+        self.start, self.step, self.lateness = start, step, lateness
         self.ticks = [start + k * step for k in range(tick_count(start, end, step))]
         self.store = f"{root}/points"
         self.out = f"{root}/findings"
-        self.mark = f"{root}/_high_water"
 
     def _evaluate(self, spark: SparkSession, ticks: list[datetime]) -> DataFrame:
-        """Findings at consecutive ticks."""
-        if not ticks or not self.rules or not path_exists(spark, self.store):
-            return spark.createDataFrame([], TIMED_FINDINGS)
-        points = read_points(spark, self.store, sorted({r.item for r in self.rules}),
-                             ticks[0] - self.lookback, ticks[-1])
-        return findings_over_time(points, spark.createDataFrame([], "hostname STRING"),
-                                  self.rules, ticks[0], ticks[-1], self.step)
-
-    def _reached(self, spark: SparkSession) -> datetime | None:
-        seconds = latest_marker(spark, self.mark)
-        return None if seconds is None else datetime.fromtimestamp(seconds, self.ticks[0].tzinfo)
+        """Findings at some of the evaluation times; neighbouring ones share a scan."""
+        found = spark.createDataFrame([], TIMED_FINDINGS)
+        if not self.rules or not path_exists(spark, self.store):
+            return found
+        nobody = spark.createDataFrame([], "hostname STRING")
+        firsts = [t for t in ticks if t - self.step not in ticks]
+        lasts = [t for t in ticks if t + self.step not in ticks]
+        for first, last in zip(firsts, lasts):
+            points = read_points(spark, self.store, self.items, first - self.lookback, last)
+            found = found.union(findings_over_time(points, nobody, self.rules, first, last, self.step))
+        return found
+
+    def _at(self, seconds: int) -> datetime:
+        return datetime.fromtimestamp(seconds, self.start.tzinfo)
+
+    def evaluations(self, spark: SparkSession) -> DataFrame:
+        """Every evaluation made, with its ``number`` in order and whether it is a correction."""
+        return committed(spark, self.out, "evaluations", EVALUATIONS)
+
+    def _evaluated(self, spark: SparkSession) -> set[datetime]:
+        return {self._at(r[0]) for r in self.evaluations(spark).select(
+            F.unix_seconds("as_of")).distinct().collect()}
+
+    def _touched(self, batch: DataFrame) -> set[datetime]:
+        """Evaluation times whose windows hold a point of the batch."""
+        points = batch.where(F.col("item").isin(self.items))
+        ticks = points.select(F.explode(tick_range(F.col("time"), self.start, self.step, self.lookback,
+                                                   len(self.ticks)))).distinct().collect()
+        return {self.start + int(r[0]) * self.step for r in ticks}
 
     def start_query(self, points: DataFrame, checkpoint: str) -> StreamingQuery:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             merge_points(spark, batch, self.store)
-            low, high = batch.agg(F.unix_seconds(F.min("time")), F.unix_seconds(F.max("time"))
-                                  ).first()
-            if low is None or not self.ticks:
+            progress = committed(spark, self.out, "progress", "seconds BIGINT").select("seconds")
+            latest = batch.select(F.unix_seconds("time").alias("seconds")).union(progress).agg(
+                F.max("seconds")).first()[0]
+            if latest is None or not self.ticks:
                 return
-            before = self._reached(spark)
-            zone = self.ticks[0].tzinfo
-            reached = max(filter(None, (before, datetime.fromtimestamp(high, zone))))
-            # From the first tick that the batch touches or reaches; those between are cheap.
-            first = datetime.fromtimestamp(low, zone)
-            ticks = [t for t in self.ticks if t <= reached and (
-                t >= first or before is None or t > before)]
-            found = self._evaluate(spark, ticks)
-            done = spark.createDataFrame([(t,) for t in ticks], "as_of TIMESTAMP")
-            found.unionByName(done, allowMissingColumns=True).write.mode("overwrite").parquet(
-                f"{self.out}/batch={batch_id}")
-            write_marker(spark, self.mark, int(reached.timestamp()))
+            final = [t for t in self.ticks if t + self.lateness <= self._at(latest)]
+            done = self._evaluated(spark)
+            again = self._touched(batch) & done
+            due = [t for t in final if t not in done or t in again]
+            commit(spark, self.out, {
+                "findings": self._evaluate(spark, due).write,
+                "evaluations": spark.createDataFrame([(t, t in done) for t in due],
+                                                     EVALUATIONS).write,
+                "progress": spark.createDataFrame([(latest,)], "seconds BIGINT").write})
 
         return points.writeStream.foreachBatch(on_batch).option(
             "checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
     def emitted(self, spark: SparkSession) -> DataFrame:
-        """Findings at the ticks reached so far, each as last evaluated."""
-        if not path_exists(spark, self.out):
-            return spark.createDataFrame([], TIMED_FINDINGS)
-        kept = spark.read.schema(f"{TIMED_FINDINGS}, batch BIGINT").parquet(self.out)
-        last = kept.where("subject is null").groupBy("as_of").agg(F.max("batch").alias("batch"))
-        return kept.where("subject is not null").join(last, ["as_of", "batch"], "left_semi").drop(
-            "batch")
+        """Findings at the final evaluation times, each as last evaluated."""
+        last = self.evaluations(spark).groupBy("as_of").agg(F.max("number").alias("number"))
+        return committed(spark, self.out, "findings", TIMED_FINDINGS).join(
+            last, ["as_of", "number"], "left_semi").drop("number")
 
     def results(self, spark: SparkSession) -> DataFrame:
-        """Findings at all ticks; those not reached yet are evaluated from what has arrived."""
-        reached = self._reached(spark) if self.ticks else None
-        ahead = [t for t in self.ticks if reached is None or t > reached]
-        return self.emitted(spark).unionByName(self._evaluate(spark, ahead))
+        """Findings at all times; those not final yet are evaluated from what has arrived."""
+        done = self._evaluated(spark)
+        return self.emitted(spark).unionByName(
+            self._evaluate(spark, [t for t in self.ticks if t not in done]))

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.logs import (LOG_KEY, MEMORY_CE_PATTERN, MEMORY_LOG, advance_log_offsets,
                                       memory_error_counts, new_log_lines, unique_lines)
-from fleetlens.schemas import COLLECTION_RUNS, LOG_LINES
+from fleetlens.operators.versions import commit, latest
+from fleetlens.schemas import COLLECTION_RUNS, LOG_LINES, LOG_OFFSETS
 from fleetlens.sources.tables import path_exists
 
 
@@ -60,3 +61,13 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
 def current_cursors(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
     """The cursors after all lines that have arrived."""
     return advance_log_offsets(_kept(spark, f"{root}/read", LOG_LINES), initial)
+
+
+def save_cursors(spark: SparkSession, root: str, initial: DataFrame) -> None:
+    """Save the cursors after all lines that have arrived, for whoever reads the logs next."""
+    commit(spark, f"{root}/cursors", {"offsets": current_cursors(spark, root, initial).write})
+
+
+def saved_cursors(spark: SparkSession, root: str) -> DataFrame:
+    """The cursors as last saved."""
+    return latest(spark, f"{root}/cursors", "offsets", LOG_OFFSETS)

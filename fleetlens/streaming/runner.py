@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.sources.tables import path_exists
-
 
 def finish(query: StreamingQuery) -> None:
     """Wait for an available-now query to end and surface its failure, if any."""
@@ -18,9 +15,8 @@ def finish(query: StreamingQuery) -> None:
         raise error
 
 
-def run_batches(query: StreamingQuery, batches: int, timeout_s: float = 3600) -> None:
+def run_batches(query: StreamingQuery, batches: int) -> None:
     """Let a query run until it has completed ``batches`` micro-batches, then stop it."""
-    deadline = time.monotonic() + timeout_s
     try:
         while True:
             error = query.exception()
@@ -30,20 +26,6 @@ def run_batches(query: StreamingQuery, batches: int, timeout_s: float = 3600) ->
             # Progress is reported once a batch has completed.
             if progress is not None and progress["batchId"] >= batches - 1:
                 return
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"streaming query {query.name} did not finish in time")
             time.sleep(0.2)
     finally:
         query.stop()
-
-
-def latest_marker(spark: SparkSession, path: str) -> int | None:
-    """The last batch id recorded by a ``foreachBatch`` writer, if any."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema("batch BIGINT").json(path).agg({"batch": "max"}).first()[0]
-
-
-def write_marker(spark: SparkSession, path: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch BIGINT").coalesce(1).write.mode(
-        "overwrite").json(path)

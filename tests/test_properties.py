@@ -111,6 +111,8 @@ def test_stream_memory_counts_in_any_order(spark):
     assert same_rows(spark_rows(memory.read_counts(spark, root)), spark_rows(want))
     final = memory.current_cursors(spark, root, offsets)
     assert same_rows(spark_rows(final), spark_rows(logs.advance_log_offsets(lines, offsets)))
+    memory.save_cursors(spark, root, offsets)
+    assert same_rows(spark_rows(memory.saved_cursors(spark, root)), spark_rows(final))
 
 
 def test_stream_breaches_count_late_points_after_a_restart(spark):

@@ -17,7 +17,11 @@ from fleetlens.schemas import (AGENT_FILE_LINES, AGENT_SETTINGS, CHECK_RULES, CO
                                PROCESS_SNAPSHOTS)
 from fleetlens.sources.inventory import host_owners, load_inventory
 from fleetlens.sources.rules import DEFAULT_RULES
+from fleetlens.sources.tables import stream_table
 from fleetlens.sources.topic import line_files
+from fleetlens.streaming import ingest
+from fleetlens.streaming.breaches import WindowBreaches
+from fleetlens.streaming.runner import finish
 
 TEN = utc("2024-05-06 10:00:00")
 
@@ -263,3 +267,37 @@ def test_later_files_have_later_offsets(spark, tmp_path):
         os.utime(tmp_path / name, (when, when))
     found = line_files(spark, str(tmp_path)).orderBy("topic_offset").collect()
     assert [r.value for r in found] == ["1", "2", "3", "4", "5"]
+
+
+def test_ranges_of_offsets(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "OFFSETS_TOGETHER", 4)
+    records = spark.createDataFrame([(p, s) for p in (0, 1) for s in (0, 1, 2, 3, 4, 5, 9, 10, 1)],
+                                    "topic_partition int, seq long")
+    seen = spark.createDataFrame([(0, 6, 8), (1, 20, 30), (2, 1, 1)], ingest.SEEN)
+    assert rows(ingest.merged_ranges(ingest.offset_ranges(records).union(seen))) == [
+        (0, 0, 10), (1, 0, 5), (1, 20, 30), (1, 9, 10), (2, 1, 1)]
+
+
+def test_windows_are_evaluated_once_final_and_corrected_later(spark, tmp_path):
+    rule = [r for r in DEFAULT_RULES if r.subject == "fs_usage"]
+
+    def arrive(number, *minutes):
+        path = f"{tmp_path}/in"
+        points(spark, *[(number * 100 + i, f"h{m}", at(m), "fs_usage", 0.9, "/")
+                        for i, m in enumerate(minutes)]).coalesce(1).write.mode("append").parquet(path)
+        job = WindowBreaches(rule, at(0), at(40), timedelta(minutes=10), f"{tmp_path}/out",
+                             timedelta(minutes=15))
+        finish(job.start_query(stream_table(spark, path, "metric_points"), f"{tmp_path}/ck"))
+        return job
+
+    assert arrive(0, -5, 14).evaluations(spark).count() == 0
+    job = arrive(1, 26, -7)  # 26 minutes past, 15 of them for late points: up to 11
+    assert rows(job.evaluations(spark), "as_of", "correction") == [(at(0), False), (at(10), False)]
+    assert rows(job.emitted(spark), "as_of", "host") == [(at(0), "h-5"), (at(0), "h-7")]
+    job = arrive(2, 7, 12)
+    assert rows(job.evaluations(spark).where("correction"), "as_of") == [(at(10),)]
+    assert rows(job.emitted(spark), "as_of", "host") == [
+        (at(0), "h-5"), (at(0), "h-7"), (at(10), "h7")]
+    assert rows(job.results(spark), "as_of", "host") == [
+        (at(0), "h-5"), (at(0), "h-7"), (at(10), "h7"), (at(20), "h12"), (at(20), "h14"),
+        (at(30), "h26")]
