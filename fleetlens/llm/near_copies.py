@@ -40,12 +40,16 @@ TILE_WEIGHT = 400_000
 COMMON_SHARE = 0.01
 #: Shingles whose picks are drawn at once, few enough to stay in the processor's cache.
 SAMPLED_SHINGLES = 1 << 15
-#: Slices of text whose shingles are counted together, and the share reported of them.
-COUNTED_SLICES, REPORTED_SHARE = 32, 0.001
+#: Slices of text whose shingles are counted together, and the share reported of them.  Tasks count
+#: so many documents at least, or else each would report what two of its documents share.
+COUNTED_SLICES, REPORTED_SHARE, COUNTED_DOCUMENTS = 32, 0.001, 5000
 
 #: What tells rows apart.  Rows without an id come last; the others are in the order of their ids.
 ROW = "struct<no_id: boolean, id: long, digest: string>"
 
+#: No common shingles: their hashes and weights.
+NONE_COMMON = np.zeros(0, np.uint64), np.zeros(0)
+
 _ROW_BITS = np.uint64(44)
 
 
@@ -102,7 +106,8 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if found:
             yield report()
 
-    counts = saved(texts.select("text").mapInArrow(
+    tasks = texts.count() // COUNTED_DOCUMENTS + 1
+    counts = saved(texts.select("text").coalesce(tasks).mapInArrow(
         count, "shingle long, n long, among long").groupBy("shingle").agg(
         F.sum("n").alias("n"), F.sum("among").alias("among")), "shingle-counts")
     total = (counts.where("shingle = -1").first() or (0, 0))[1]
@@ -184,15 +189,22 @@ class Sampler:
             out[:, k] = mix(shingle[first] + level[first].astype(np.int64).astype(np.uint64), k)
 
 
-def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``row``, total ``weight``, a byte of each pick, and the ``bands`` of a document."""
+def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+    """``row``, total ``weight``, a byte of each pick, and the ``bands`` of a document.
+
+    If some shingles are ``common``, only documents with such shingles are sketched.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = Sampler(BANDS * BAND_PICKS)
         for batch in batches:
             for low, high, words in word_slices(batch.column(1)):
                 text, shingle, count = shingles(words)
-                weight = weights(shingle, count, common)
+                some = np.ones(high - low, bool)
+                if common:
+                    some = np.bincount(text[np.isin(shingle, common[0])], minlength=high - low) > 0
+                    text, shingle, count = (x[some[text]] for x in (text, shingle, count))
+                weight = weights(shingle, count, common or NONE_COMMON)
                 rows = np.unique(text)
                 size = np.zeros(high - low, np.int64)
                 bands = np.zeros(0, np.uint64)
@@ -213,7 +225,7 @@ def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
                      pa.array([r.tobytes() for r in signs]),
                      pa.ListArray.from_arrays(pa.array(at), pa.array(
                          bands.reshape(-1).view(np.int64)))],
-                    names=["row", "weight", "picks", "bands"])
+                    names=["row", "weight", "picks", "bands"]).filter(pa.array(some))
 
     return texts.select("row", "text").mapInArrow(
         sketch, f"row {ROW}, weight double, picks binary, bands array<long>")
@@ -379,14 +391,13 @@ def row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
                     F.md5(F.coalesce(docs[text_column], F.lit(""))).alias("digest")).cast(ROW)
 
 
-def grouped_texts(texts: DataFrame, common: tuple[np.ndarray, np.ndarray], least: float
-                  ) -> DataFrame:
+def grouped_texts(texts: DataFrame, sketches: DataFrame, common: tuple[np.ndarray, np.ndarray],
+                  least: float) -> DataFrame:
     """Each ``row`` and the ``first`` row among its copies and near copies.
 
     Each distinct text has a number of its own, in the order of its first row, so ids may be null
     or repeated.
     """
-    sketches = saved(sketched(texts, common), "sketches")
     distinct = saved(sketches.groupBy("row.digest").agg(
         F.min("row").alias("row"), F.first("weight").alias("weight"),
         F.first("picks").alias("picks"), F.first("bands").alias("bands")).orderBy("row")
@@ -412,11 +423,16 @@ def grouped_rows(docs: DataFrame, id_column: str, text_column: str, least: float
     """
     texts = docs.select(row_key(docs, id_column, text_column).alias("row"),
                         F.coalesce(docs[text_column], F.lit("")).alias("text"))
-    plain = saved(grouped_texts(texts, (np.zeros(0, np.uint64), np.zeros(0)), least), "plain-groups")
+    sketches = saved(sketched(texts), "sketches")
+    plain = saved(grouped_texts(texts, sketches, NONE_COMMON, least), "plain-groups")
     firsts = plain.where("row = first").select("row").distinct()
     common = common_shingles(saved(texts.join(firsts, "row", "left_semi").dropDuplicates(["row"])
                                    .select("text"), "counted-texts"))
-    return grouped_texts(texts, common, least) if len(common[0]) else plain
+    if not len(common[0]):
+        return plain
+    changed = saved(sketched(texts, common), "changed-sketches")
+    same = sketches.join(changed.select("row").distinct(), "row", "left_anti")
+    return grouped_texts(texts, saved(same.union(changed), "sketches"), common, least)
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
