@@ -38,10 +38,10 @@ LEVEL_RATIO = 1.5
 #: Bits of the filter for each entry, and how many of them an entry sets.
 ENTRY_BITS, SET_BITS = 12, 4
 #: Characters of text, in all documents, for each part of the counts.
-PART_CHARACTERS = 1 << 25
+PART_CHARACTERS = 1 << 23
 BROADCAST_BYTES, COMMON_WORDS = 1 << 27, 1 << 20
 #: Words that a task gathers before it hands on their counts.
-GATHERED_WORDS = 1 << 21
+GATHERED_WORDS = 1 << 20
 
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
