@@ -36,7 +36,7 @@ SMOOTHING = 20.0
 #: Ratio between the counts of neighbouring levels.
 LEVEL_RATIO = 1.5
 #: Bits of the filter for each entry, and how many of them an entry sets.
-ENTRY_BITS, SET_BITS = 12, 4
+ENTRY_BITS, SET_BITS = 10, 4
 #: Characters of text, in all documents, for each part of the counts.
 PART_CHARACTERS = 1 << 23
 BROADCAST_BYTES, COMMON_WORDS = 1 << 27, 1 << 20
@@ -264,7 +264,9 @@ def scored_by_workers(texts: DataFrame, parts: DataFrame, bits: int, scores: Sco
                      *scores(tokens, text, high - low,
                              lambda keys: levels_in(held, start, bits, keys))], names=SCORED_NAMES)
 
-    return texts.mapInArrow(score, f"id long, {SCORED}")
+    scored = saved(texts.mapInArrow(score, f"id long, {SCORED}"), "scores")
+    shared.destroy()  # or else executors would hold it beside the next one
+    return scored
 
 
 def scored_by_parts(texts: DataFrame, parts: DataFrame, bits: int, scores: Scores) -> DataFrame:
@@ -315,8 +317,10 @@ def scored_by_parts(texts: DataFrame, parts: DataFrame, bits: int, scores: Score
     answers = parts.select("part", "filter").groupBy("part").cogroup(
         questions.groupBy("part")).applyInArrow(
         answer, "part long, pack long, slice long, levels binary")
-    return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
-        score, f"id long, {SCORED}")
+    scored = saved(packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
+        score, f"id long, {SCORED}"), "scores")
+    shared.destroy()
+    return scored
 
 
 def log_probabilities(docs: DataFrame, learn: str, text_column: str = "text",
@@ -349,7 +353,7 @@ def log_probabilities(docs: DataFrame, learn: str, text_column: str = "text",
         least, among = 2 << power, among - n
     scores = Scores(n_tokens, n_words, word_counts(parts, f"n >= {least}").toArrow())
     way = scored_by_workers if size <= broadcast_bytes else scored_by_parts
-    scored = saved(way(rows.select(F.col(key).alias("id"), text), parts, bits, scores), "scores")
+    scored = way(rows.select(F.col(key).alias("id"), text), parts, bits, scores)
 
     rare = scored.select("id", F.explode("rare").alias("word")).join(
         word_counts(parts, f"n < {least}"), "word").groupBy("id").agg(
