@@ -7,9 +7,12 @@ grouping (instead of null-safe joins) takes one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.keyed import merge_parts, read_parts
+from fleetlens.operators.versions import committed
+
 IDENTITY = ["subject", "host", "item_value", "item_tag"]
 HISTORY = (
     "subject STRING, host STRING, item_value DOUBLE, item_tag STRING, first_seen TIMESTAMP, "
@@ -49,20 +52,33 @@ def evaluation_summary(findings: DataFrame) -> DataFrame:
         F.count_distinct("as_of").alias("times_seen"), F.max("time").alias("last_time"))
 
 
-def merge_history(history: DataFrame, evaluation: DataFrame) -> DataFrame:
-    """Upsert one evaluation's findings into the history.
-
-    Seen identities keep their first sighting, move their last sighting and
-    count one more evaluation; new identities are inserted.
-    """
-    incoming = evaluation_summary(evaluation)
-    return history.unionByName(incoming).groupBy(*IDENTITY).agg(
+def one_per_identity(history: DataFrame) -> DataFrame:
+    """Add up history rows of the same identity."""
+    return history.groupBy(*IDENTITY).agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
         F.sum("times_seen").alias("times_seen"),
         F.max_by("last_time", F.struct("last_seen", "last_time")).alias("last_time"),
     )
 
 
+def record_findings(spark: SparkSession, path: str, findings: DataFrame) -> None:
+    """Upsert the findings of one or more evaluations into the history at ``path``.
+
+    Seen identities keep their first sighting, move their last sighting and
+    count one more evaluation; new identities are inserted.  An evaluation that
+    the history already holds changes nothing, so a stopped run can be repeated.
+    """
+    known = committed(spark, path, "evaluations", "as_of TIMESTAMP").select("as_of")
+    new = findings.join(known, "as_of", "left_anti")
+    merge_parts(spark, path, evaluation_summary(new), ["subject", "host", "item_tag"], HISTORY,
+                one_per_identity, evaluations=new.select("as_of").distinct().write)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """One row per identity ever found."""
+    return read_parts(spark, path, HISTORY)
+
+
 def findings_rollup(findings: DataFrame, roles: DataFrame) -> DataFrame:
     """Findings per evaluation time, host role and check, for dashboards.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import is_finite
+from fleetlens.operators.keyed import merge_parts, read_parts
 from fleetlens.operators.points import POINT_COLUMNS, POINT_KEY, SERIES_KEY, dedupe_points
 from fleetlens.operators.store import replace_partitions, stored_points, with_date
 
@@ -60,13 +61,21 @@ def batch_current_values(batch: DataFrame) -> DataFrame:
     ).select("host", "item", "item_tag", "time", "item_value", "seq", "points")
 
 
-def merge_current_values(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Current value per series after a batch; an older point never replaces a newer one."""
-    incoming = batch_current_values(batch)
-    if current is None:
-        return incoming
+def one_per_series(values: DataFrame) -> DataFrame:
+    """The latest of several current values of a series; their counts of points add up."""
     winner = F.max(F.struct("time", "seq", "item_value"))
-    return current.unionByName(incoming).groupBy(*SERIES_KEY).agg(
+    return values.groupBy(*SERIES_KEY).agg(
         winner.alias("w"), F.sum("points").alias("points"),
     ).select("host", "item", "item_tag", F.col("w.time").alias("time"),
              F.col("w.item_value").alias("item_value"), F.col("w.seq").alias("seq"), "points")
+
+
+def merge_current_values(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Merge points into the current values at ``path``; an older point never replaces a newer."""
+    merge_parts(spark, path, batch_current_values(batch), SERIES_KEY, CURRENT_VALUES,
+                one_per_series)
+
+
+def read_current_values(spark: SparkSession, path: str) -> DataFrame:
+    """The current value of each series."""
+    return read_parts(spark, path, CURRENT_VALUES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,21 +48,16 @@ def findings_by_host_job(spark: SparkSession, base: str) -> DataFrame:
 def findings_history_merge_job(spark: SparkSession, base: str) -> DataFrame:
     """Upsert each evaluation of the replay into a history table, in time order.
 
-    The replay is computed once and checkpointed; each evaluation is then merged
-    into the previous history version, which is written and read back so every
-    merge starts from stored data.
+    The replay is computed once and checkpointed.  Each merge rewrites only the
+    parts of the table that hold its findings.
     """
-    path = output_path(spark, "findings_history", base)
+    path = f"{output_path(spark, 'findings_history', base)}/{uuid.uuid4().hex}"
     evaluations = replay_frame(spark, base, REPLAY_START, REPLAY_END).checkpoint()
-    current = spark.createDataFrame([], history.HISTORY)
     n = replay.tick_count(REPLAY_START, REPLAY_END, STEP)
     for k in range(n):
         at = REPLAY_START + k * STEP
-        merged = history.merge_history(current, evaluations.where(F.col("as_of") == ts(at)))
-        version = f"{path}/v{k:06d}"
-        merged.write.mode("overwrite").parquet(version)
-        current = spark.read.schema(history.HISTORY).parquet(version)
-    return current
+        history.record_findings(spark, path, evaluations.where(F.col("as_of") == ts(at)))
+    return history.read_history(spark, path)
 
 
 def fleet_findings_rollup_job(spark: SparkSession, base: str) -> DataFrame:
@@ -81,20 +77,16 @@ UPSERT_BATCHES = [
 
 def latest_value_upsert_job(spark: SparkSession, base: str) -> DataFrame:
     """Merge the points batch by batch into the current-value table."""
-    path = output_path(spark, "current_values", base)
+    path = f"{output_path(spark, 'current_values', base)}/{uuid.uuid4().hex}"
     points = table(spark, base, "metric_points")
-    current = None
-    for k, (low, high) in enumerate(UPSERT_BATCHES):
+    for low, high in UPSERT_BATCHES:
         cond = F.lit(True)
         if low is not None:
             cond = cond & (F.col("time") > ts(low))
         if high is not None:
             cond = cond & (F.col("time") <= ts(high))
-        merged = upsert.merge_current_values(current, points.where(cond))
-        version = f"{path}/v{k:06d}"
-        merged.write.mode("overwrite").parquet(version)
-        current = spark.read.schema(upsert.CURRENT_VALUES).parquet(version)
-    return current
+        upsert.merge_current_values(spark, path, points.where(cond))
+    return upsert.read_current_values(spark, path)
 
 
 # Reference SQL (DuckDB): the rule table evaluated at every tick of a series.

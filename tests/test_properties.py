@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import utc
-from fleetlens.operators import ingest, logs, points, store, upsert
+from fleetlens.operators import history, ingest, logs, points, store, upsert
 from fleetlens.operators.replay import findings_over_time
 from fleetlens.plans import checks as check_jobs
 from fleetlens.sources.rules import DEFAULT_RULES
@@ -186,12 +186,40 @@ def test_point_merge_is_order_independent_and_repeatable(spark):
 def test_current_values_ignore_older_points(spark):
     pts = read_table(spark, data_dir(ODD), "metric_points")
     by_seq = F.col("seq") % 2 == 0
-    a = upsert.merge_current_values(upsert.merge_current_values(None, pts.where(by_seq)),
-                                    pts.where(~by_seq))
-    b = upsert.merge_current_values(upsert.merge_current_values(None, pts.where(~by_seq)),
-                                    pts.where(by_seq))
-    assert same_rows(spark_rows(a), spark_rows(b))
-    assert same_rows(spark_rows(a), spark_rows(upsert.merge_current_values(None, pts)))
+    want = spark_rows(upsert.batch_current_values(pts))
+    for order in ([by_seq, ~by_seq], [~by_seq, by_seq]):
+        path = _fresh("current")
+        for part in order:
+            upsert.merge_current_values(spark, path, pts.where(part))
+        assert same_rows(spark_rows(upsert.read_current_values(spark, path)), want)
+
+
+def test_a_merge_rewrites_only_the_parts_it_touches(spark):
+    pts = read_table(spark, data_dir(ODD), "metric_points").where("isnotnull(host)")
+    path = _fresh("parts")
+    upsert.merge_current_values(spark, path, pts)
+    before = set(upsert.read_current_values(spark, path).inputFiles())
+    one = upsert.read_current_values(spark, path).first()
+    upsert.merge_current_values(spark, path, pts.where(
+        (F.col("host") == one.host) & (F.col("item") == one["item"])
+        & F.col("item_tag").eqNullSafe(F.lit(one.item_tag))))
+    after = set(upsert.read_current_values(spark, path).inputFiles())
+    parts = lambda files: {f.split("/part=")[1].split("/")[0] for f in files}
+    assert len(parts(after - before)) == 1 and parts(after) == parts(before)
+
+
+def test_an_evaluation_counts_once_in_the_history(spark):
+    # Made-up findings of two evaluations; the second is recorded again after a stop.
+    at = lambda minute: utc(f"2024-01-01 00:{minute}:00")
+    rows = [(at(10), "disk", "h", 1.0, "/", at("09")), (at(20), "disk", "h", 1.0, "/", at(19)),
+            (at(20), "zombie_cnt", "h", None, None, at(18))]
+    findings = spark.createDataFrame(rows, "as_of TIMESTAMP, subject STRING, host STRING, "
+                                           "item_value DOUBLE, item_tag STRING, time TIMESTAMP")
+    path = _fresh("history")
+    for minute in (10, 20, 20):
+        history.record_findings(spark, path, findings.where(F.col("as_of") == F.lit(at(minute))))
+    assert {(r.subject, r.times_seen) for r in history.read_history(spark, path).collect()} == {
+        ("disk", 2), ("zombie_cnt", 1)}
 
 
 def test_kafka_rows_project_to_topic_records(spark):
