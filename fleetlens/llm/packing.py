@@ -119,8 +119,8 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS, group_pieces: int = GRO
          ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``most`` tokens.
 
-    Rows are dealt at random into groups of about ``group_pieces``; each group is packed by
-    itself, so the work spreads and no task grows with the input.
+    Rows are dealt at random into groups of about ``group_pieces``, equal rows as well; each group
+    is packed by itself, so the work spreads and no task grows with the input.
     """
     pieces = saved(pieces, "pieces")
     groups = max(1, round(pieces.count() / group_pieces))
@@ -134,7 +134,7 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS, group_pieces: int = GRO
 
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
-    group = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)).cast("int")
+    group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("int")
     return pieces.withColumn("packing_group", group).groupBy("packing_group").applyInArrow(
         place, schema)
 

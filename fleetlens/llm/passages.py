@@ -165,7 +165,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
         def step(key: tuple, rows: pa.Table, blobs: pa.Table) -> pa.Table:
             if not len(rows):
                 return _by_bucket(0, packs, np.zeros(0, np.uint64), np.zeros(0, bool))
-            rows = rows.sort_by(ids)
+            rows = rows.take(np.argsort(_ids(rows, ids), kind="stable"))
             number, known, hashes, places = _ids(rows, ids), _known(blobs), [], []
             for low, _, words in word_slices(_column(rows, text)):
                 at = np.flatnonzero(survivors(words, length, known, length == 2 * first))
@@ -188,7 +188,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
             _not_first if length == window else _repeated, "pack int, hashes binary")
 
     def cut(rows: pa.Table, blobs: pa.Table) -> pa.Table:
-        rows = rows.sort_by(ids)
+        rows = rows.take(np.argsort(_ids(rows, ids), kind="stable"))
         earlier = _known(blobs)
         found = [(low, high, words, words.window_hashes(window), words.has_window(window))
                  for low, high, words in word_slices(_column(rows, text))]

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetlens.llm import line_labels, quality, toxicity
@@ -74,6 +75,36 @@ def test_trees_learn_an_interaction():
     assert ((trees.predict(x[1000:]) > 0.5) == y[1000:]).mean() > 0.97
 
 
+def test_trees_predict_what_a_walk_from_the_root_finds():
+    draw = np.random.default_rng(4)
+    x = draw.uniform(size=(5000, 4)).round(2)  # many values equal a threshold
+    trees = fit_trees(x, (x.sum(axis=1) > 2).astype(int), trees=7, depth=3)
+    for row, found in list(zip(x, trees.predict(x)))[::97]:
+        total = trees.base
+        for feature, threshold, value in zip(trees.feature, trees.threshold, trees.value):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            total += value[node - len(feature)]
+        assert abs(found - 1 / (1 + np.exp(-total))) < 1e-12
+
+
+def test_statistics_equal_plain_ones():
+    texts = ["", " \n ", "One two two, THREE!\nx 1\nx 1\n\n# é漢 é漢 end.", "word " * 50,
+             *(t for t in list(labelled_texts()[0].values())[:40])]
+    for text, found in zip(texts, quality.statistics(pa.array(texts))):
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
+        n, size = max(len(words), 1), max(len(text), 1)
+        filled = [x for x in lines if x.strip(" \t\v\f\r")]
+        kinds = ("[A-Z]", "[0-9]", r"[#*$%&|<>]", "!", "[.,;:?]")
+        assert np.allclose(found, [
+            np.log1p(len(words)), np.log1p(len(lines)), len(words) / len(lines),
+            sum(map(len, words)) / n, sum(len(w) <= 3 for w in words) / n,
+            sum(a == b for a, b in zip(words, words[1:])) / n, (len(words) - len(set(words))) / n,
+            (len(filled) - len(set(filled))) / len(lines),
+            *(len(re.findall(kind, text)) / size for kind in kinds)]), text
+
+
 def test_decoded_labels_are_the_best_ones():
     draw = np.random.default_rng(2)
     field = line_labels.LineField(draw.normal(size=(3, 2)), draw.normal(size=(2, 2)))

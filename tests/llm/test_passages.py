@@ -36,5 +36,11 @@ def test_same_words_stay_as_window_by_window(documents):
         assert row.n_words - row.n_removed == len(expected[row.doc_id])
 
 
+def test_a_document_without_an_id_comes_first(documents):
+    passage = " ".join(f"w{i}" for i in range(25))  # made up
+    rows = drop_repeated_passages(documents({1: passage, None: f"{passage} x"})).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {None: 0, 1: 25}
+
+
 def test_no_documents(documents):
     assert drop_repeated_passages(documents(["a"]).limit(0)).count() == 0

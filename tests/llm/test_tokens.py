@@ -53,3 +53,11 @@ def test_best_fit_takes_the_tightest_bin():
     import numpy as np
     number, offset = packing.best_fit(np.array([6, 5, 3, 4, 1, 1]), 10)
     assert number.tolist() == [0, 1, 1, 0, 1, 1] and offset.tolist() == [0, 0, 5, 6, 8, 9]
+
+
+def test_equal_rows_are_packed_apart(spark):
+    pieces = spark.range(4000).selectExpr("1L AS doc_id", "1000L AS length")
+    rows = packing.pack(pieces, group_pieces=500).groupBy("sequence_id").count()
+    groups = rows.groupBy((F.col("sequence_id") % 8).alias("group")).agg(F.sum("count").alias("n"))
+    assert sorted(r["group"] for r in groups.collect()) == list(range(8))
+    assert groups.agg(F.max("n")).first()[0] < 700
