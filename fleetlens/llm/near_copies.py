@@ -147,8 +147,10 @@ def weights(shingle: np.ndarray, count: np.ndarray, common: tuple[np.ndarray, np
 class Sampler:
     """Improved consistent weighted sampling: ``picks`` samples of each weighted set.
 
-    Every shingle has two gamma values and a uniform one for each pick, looked up by its hash,
-    so all documents see the same ones.
+    For every pick a shingle has two gamma values and a uniform one.  They stand together in a
+    table and are looked up by 16 bits of the shingle's hash, so all documents see the same ones.
+    What follows from them for a weight of 1, which most shingles have, is in the table, too.  Of
+    shingles with the same entry the one of the smallest hash is picked, in all documents alike.
     """
 
     def __init__(self, picks: int, seed: int = 5):
@@ -156,6 +158,12 @@ class Sampler:
         self.picks = picks
         self.rate = draw.gamma(2, 1, 1 << 16)
         self.log_c = np.log(draw.gamma(2, 1, 1 << 16))
+        self.shift = draw.uniform(size=1 << 16)
+        self.of_weight_1 = self._value(np.arange(1 << 16), 0)
+
+    def _value(self, entry: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+        return (self.log_c[entry] - self.rate[entry] * (level - self.shift[entry] + 1)
+                ).astype(np.float32)
 
     def __call__(self, text: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """One row of picks for each distinct ``text``; equal texts stand together."""
@@ -176,17 +184,19 @@ class Sampler:
         size = np.diff(np.append(start, len(shingle)))
         other = np.flatnonzero(weight != 1)  # the level of weight 1 is 0
         log_weight = np.log(weight[other])
-        level = np.zeros(len(shingle))
+        level = np.zeros(len(shingle), np.int64)
         for k in range(self.picks):
-            bits = mix(shingle, 100 + k)
-            rate = self.rate[bits & np.uint64(0xFFFF)]
-            shift = (bits >> np.uint64(32)).astype(np.float64) * 2.0**-32
-            level[other] = np.floor(log_weight / rate[other] + shift[other])
-            value = self.log_c[bits >> np.uint64(16) & np.uint64(0xFFFF)] - rate * (
-                level - shift + 1)
+            if k % 4 == 0:
+                entries = mix(shingle, 100 + k).view(np.uint16).reshape(-1, 4).T.astype(np.intp)
+            entry = entries[k % 4]
+            value = self.of_weight_1[entry]
+            if len(other):
+                some = entry[other]
+                level[other] = np.floor(log_weight / self.rate[some] + self.shift[some])
+                value[other] = self._value(some, level[other])
             least = np.flatnonzero(value == np.repeat(np.minimum.reduceat(value, start), size))
             first = least[np.searchsorted(least, start)]
-            out[:, k] = mix(shingle[first] + level[first].astype(np.int64).astype(np.uint64), k)
+            out[:, k] = mix(shingle[first] + level[first].astype(np.uint64), k)
 
 
 def sketched(texts: DataFrame, common: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
