@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def utc(text: str) -> datetime:

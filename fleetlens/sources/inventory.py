@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import WHITE_SPACE
+
 # One CSV field per match, with the separator after it: a double-quoted field
 # (with "" escapes) or plain text.  The end of the line gives one more, empty field.
 # The possessive quantifiers keep long fields from overflowing the matcher's stack.
@@ -86,3 +88,13 @@ def host_owners(inventory_lines: DataFrame) -> DataFrame:
     return inventory_records(inventory_lines, ["hostname", "owner"]).select(
         F.col("hostname").alias("host"), owner.alias("owner")).where(
         (F.col("host") != "") & (F.col("owner") != "")).distinct()
+
+
+def host_racks(inventory_lines: DataFrame) -> DataFrame:
+    """``host, rack``: the distinct racks named in the records of each listed host.
+
+    White space around a rack doesn't count; a record without one gives null.
+    """
+    rack = F.btrim("rack", F.lit(WHITE_SPACE))
+    return inventory_records(inventory_lines, ["hostname", "rack"]).where("hostname != ''").select(
+        F.col("hostname").alias("host"), F.when(rack != "", rack).alias("rack")).distinct()

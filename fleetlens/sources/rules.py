@@ -86,6 +86,14 @@ def collect_rules(rules: DataFrame) -> list[Rule]:
     ]
 
 
+def threshold_rules(check_rules: DataFrame) -> list[Rule]:
+    """Every switched-on rule with a threshold, whatever its lookback, as plan parameters."""
+    rows = switched_on(check_rules).where("threshold is not null and item is not null").collect()
+    return [Rule(r["section"], r["subject"], r["item"], r["threshold"],
+                 int(r["lookback_minutes"] or 0), bool(r["by_tag"]), bool(r["as_percent"]))
+            for r in rows]
+
+
 def switched_on_items(check_rules: DataFrame) -> list[str]:
     """Items named by switched-on rules."""
     rows = switched_on(check_rules).select("item").distinct().collect()
