@@ -39,7 +39,12 @@ LEVEL_RATIO = 1.5
 ENTRY_BITS, SET_BITS = 12, 4
 #: Characters of text, in all documents, for each part of the counts.
 PART_CHARACTERS = 1 << 23
-BROADCAST_BYTES, COMMON_WORDS = 1 << 27, 1 << 20
+#: Every worker process holds its own copy of what is broadcast, so a larger filter stays apart.
+BROADCAST_BYTES, COMMON_WORDS = 1 << 24, 1 << 20
+#: Packs of texts whose questions a part of the filter answers at a time.
+ANSWERED_PACKS = 32
+#: Up to ``2**RUN_BITS`` neighbouring texts go to the same pack.
+RUN_BITS = 7
 #: Words that a task gathers before it hands on their counts.
 GATHERED_WORDS = 1 << 20
 
@@ -269,54 +274,77 @@ def scored_by_workers(texts: DataFrame, parts: DataFrame, bits: int, scores: Sco
     return scored
 
 
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each run of texts that go to one pack; they cross the network twice as fast."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        pack, data = batch["pack"].to_numpy(), []
+        at = np.flatnonzero(np.diff(pack, prepend=-1, append=-1))
+        for i, j in zip(at, at[1:]):
+            run = batch.select(["id", "text"]).slice(i, j - i)
+            with pa.BufferOutputStream() as out:
+                with pa.ipc.new_stream(out, run.schema, options=options) as writer:
+                    writer.write_batch(run)
+                data.append(out.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(pack[at[:-1]]), pa.array(data, pa.binary())], names=["pack", "texts"])
+
+
+def pack_slices(rows: pa.Table) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The ids of a pack's texts in slices, their tokens, and the text of each token."""
+    for data in rows["texts"]:
+        for batch in pa.ipc.open_stream(data.as_buffer()):
+            for low, high, tokens, text in token_slices(batch["text"]):
+                yield batch["id"].slice(low, high - low), tokens, text
+
+
+def pack_keys(rows: pa.Table) -> np.ndarray:
+    """Distinct hashes of all words and pairs in a pack, sorted."""
+    found = [counted(np.concatenate([tokens, pair_hashes(tokens)]))[0]
+             for _, tokens, _ in pack_slices(rows)]
+    return counted(np.concatenate(found))[0]
+
+
 def scored_by_parts(texts: DataFrame, parts: DataFrame, bits: int, scores: Scores) -> DataFrame:
     """The same scores, but the questions are sent to the filter's parts.
 
-    Texts are dealt into packs.  Each pack asks every part once for each word and pair of a
-    slice, and the levels come back in the order of the questions.
+    Texts are dealt into packs.  Each pack asks every part once for all its words and pairs, and
+    the levels come back in the order of the questions.
     """
     shared = texts.sparkSession.sparkContext.broadcast(scores)
-    packs = texts.withColumn("pack", F.pmod(F.xxhash64("id"), F.lit(1 << bits)))
-
-    def asked(rows: pa.Table) -> Iterator[tuple]:
-        rows = rows.sort_by("id").combine_chunks()
-        for column in rows.to_batches():
-            for low, high, tokens, text in token_slices(column["text"]):
-                keys = np.sort(np.concatenate([tokens, pair_hashes(tokens)]))
-                yield column["id"].slice(low, high - low), tokens, text, counted(keys)[0]
+    # Texts that lie together stay together, which lets them be compressed.
+    packs = texts.withColumn(
+        "pack", F.pmod(F.xxhash64(F.shiftright("id", RUN_BITS)), F.lit(1 << bits))).mapInArrow(
+        packed_texts, "pack long, texts binary")
 
     def ask(rows: pa.Table) -> pa.Table:
-        out = []
-        for number, (_, _, _, keys) in enumerate(asked(rows)):
-            at = part_bounds(keys, bits)
-            out += [(part, rows["pack"][0].as_py(), number, packed_keys(keys[i:j]))
-                    for part, (i, j) in enumerate(zip(at, at[1:])) if j > i]
-        return pa.table(dict(zip(["part", "pack", "slice", "keys"], map(pa.array, zip(*out)))))
+        keys, pack = pack_keys(rows), rows["pack"][0].as_py()
+        at = part_bounds(keys, bits)
+        out = [(part, pack, packed_keys(keys[i:j]))
+               for part, (i, j) in enumerate(zip(at, at[1:])) if j > i]
+        return pa.table(dict(zip(["part", "pack", "keys"], map(pa.array, zip(*out)))))
 
     def answer(held: pa.Table, questions: pa.Table) -> pa.Table:
         words = np.frombuffer(held["filter"][0].as_py() if len(held) else b"", np.uint64)
-        start = np.array([0, len(words)])
-        found = [levels_in(words, start, 0, unpacked_keys(x.as_py())).astype(np.uint8).tobytes()
-                 for x in questions["keys"]]
+        start, found = np.array([0, len(words)]), []
+        for some in questions.to_batches(max_chunksize=ANSWERED_PACKS):
+            keys = [unpacked_keys(x.as_py()) for x in some["keys"]]
+            levels = levels_in(words, start, 0, np.concatenate(keys)).astype(np.uint8)
+            found += [x.tobytes() for x in np.split(levels, np.cumsum([*map(len, keys)])[:-1])]
         return questions.drop_columns(["keys"]).append_column("levels", pa.array(found, pa.binary()))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        answers, out = answers.sort_by([("slice", "ascending"), ("part", "ascending")]), []
-        at = np.searchsorted(answers["slice"].to_numpy(), np.arange(len(rows) + 1))
-        for number, (ids, tokens, text, keys) in enumerate(asked(rows)):
-            level = np.frombuffer(b"".join(x.as_py() for x in answers["levels"][
-                at[number]:at[number + 1]]), np.uint8)
-            out.append(pa.RecordBatch.from_arrays(
-                [ids, *shared.value(tokens, text, len(ids),
-                                    lambda some: level[np.searchsorted(keys, some)])],
-                names=SCORED_NAMES))
-        return pa.Table.from_batches(out)
-
-    questions = packs.groupBy("pack").applyInArrow(
-        ask, "part long, pack long, slice long, keys binary")
+        keys = pack_keys(rows)
+        level = np.frombuffer(
+            b"".join(x.as_py() for x in answers.sort_by("part")["levels"]), np.uint8)
+        return pa.Table.from_batches([pa.RecordBatch.from_arrays(
+            [ids, *shared.value(tokens, text, len(ids),
+                                lambda some: level[np.searchsorted(keys, some)])],
+            names=SCORED_NAMES) for ids, tokens, text in pack_slices(rows)])
+
+    questions = packs.groupBy("pack").applyInArrow(ask, "part long, pack long, keys binary")
     answers = parts.select("part", "filter").groupBy("part").cogroup(
-        questions.groupBy("part")).applyInArrow(
-        answer, "part long, pack long, slice long, levels binary")
+        questions.groupBy("part")).applyInArrow(answer, "part long, pack long, levels binary")
     scored = saved(packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
         score, f"id long, {SCORED}"), "scores")
     shared.destroy()
@@ -336,7 +364,8 @@ def log_probabilities(docs: DataFrame, learn: str, text_column: str = "text",
     """
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     key = "_".join([*docs.columns, "id"])  # longer than any column's name, so it is new
-    rows = saved(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-texts")
+    rows = saved(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-texts",
+                 compression="zstd")
     text = F.coalesce(rows[text_column], F.lit("")).alias("text")
     characters = rows.agg(F.sum(F.length(text))).first()[0] or 0
     bits = max(0, ceil(log2(max(characters, 1) / PART_CHARACTERS)))

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlens.llm import language_model
@@ -92,3 +93,20 @@ def test_held_out_documents(spark, documents, texts, tmp_path):
     for r in scored_documents(spark, str(tmp_path)).collect():
         assert r.held_out == held[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == want[r.doc_id][:3]
+
+
+def test_a_pack_asks_once_for_each_word_and_pair():
+    texts = ["a b " * 200_000, None, "a b", "c É"] * 2  # more than one slice
+    batch = pa.record_batch({"id": range(8), "text": texts, "pack": [5] * 6 + [3] * 2})
+    rows = pa.Table.from_batches(language_model.packed_texts(iter([batch])))
+    assert rows["pack"].to_pylist() == [5, 3]
+    assert sum(len(x.as_py()) for x in rows["texts"]) < sum(len(x or "") for x in texts) / 2
+    slices = list(language_model.pack_slices(rows))
+    assert len(slices) > 2 and [i.as_py() for ids, _, _ in slices for i in ids] == list(range(8))
+    # a, b, c, É and the end; the pairs a b, b a, c É, and those with an end on one or both sides.
+    assert len(language_model.pack_keys(rows)) == 5 + 3 + 5
+
+
+def test_workers_hold_no_large_filter():
+    """Six workers have room for about 200 MB each, which a filter mustn't use up."""
+    assert 6 * language_model.BROADCAST_BYTES <= 100 << 20
