@@ -16,6 +16,7 @@ from fleetlens.functions.columns import (MICROS_PER_MINUTE, bucket_start, is_fin
 from fleetlens.operators.checks import HEARTBEAT_ITEM
 from fleetlens.operators.points import dedupe_points
 from fleetlens.sources.rules import ABSENCE_SUBJECT, Rule
+from fleetlens.sources.tables import dealt
 
 PIECE_MINUTES = 360
 
@@ -100,7 +101,9 @@ def silence_warnings(points: DataFrame, inventory: DataFrame, rules: list[Rule],
         return points.sparkSession.createDataFrame(
             [], "section STRING, heartbeats BIGINT, flagged BIGINT, last_heartbeats BIGINT, "
                 "last_flagged BIGINT, lift DOUBLE")
-    moments = known_points(points, rules, as_of).groupBy("host", "time").agg(
+    rows = points.count()
+    moments = known_points(dealt(points, rows, "host", "time"), rules, as_of).groupBy(
+        "host", "time").agg(
         F.max(F.col("item") == HEARTBEAT_ITEM).alias("beat"),
         *(F.max(flagged_by(rule)).alias(f"flag_{i}") for i, rule in enumerate(rules)),
     ).join(listed_hosts(inventory), "host", "left_semi").withColumn("at", F.unix_micros("time"))
@@ -110,8 +113,8 @@ def silence_warnings(points: DataFrame, inventory: DataFrame, rules: list[Rule],
     longest = max(rule.lookback_minutes for rule in rules) * MICROS_PER_MINUTE
     width = max(PIECE_MINUTES * MICROS_PER_MINUTE, longest)
     piece = lambda at: F.floor(at / F.lit(width))
-    pieces = moments.withColumn("piece", F.explode(F.sequence(
-        piece(F.col("at") - quiet), piece(F.col("at") + max(longest, 0)))))
+    pieces = dealt(moments.withColumn("piece", F.explode(F.sequence(
+        piece(F.col("at") - quiet), piece(F.col("at") + max(longest, 0))))), rows, "host", "piece")
     in_order = Window.partitionBy("host", "piece").orderBy("at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     followed = F.count_if("beat").over(in_order.rangeBetween(1, quiet)) > 0

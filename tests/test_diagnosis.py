@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import utc
 from fleetlens.operators import incidents, logs, misjudged
 from fleetlens.schemas import AGENT_SETTINGS, LOG_LINES, METRIC_LINES, METRIC_POINTS
+from fleetlens.sources import tables
 from fleetlens.sources.rules import Rule
 from tests.test_reports import rows
 
@@ -123,3 +124,16 @@ def test_late_records_hide_and_raise_findings(spark):
         (TEN, "disk", "a", 1.0, "/x", "missed"),
         (TEN, "disk", "b", 1.0, "/x", "false_alarm")]
     assert find(data.where(F.col("ingest_time") <= F.lit(TEN))) == []
+
+
+def test_tasks_get_no_more_rows_in_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    data = points(spark, *((f"h{m % 7}", -m, "disk_status", m % 2.0, "/x") for m in range(11, 400)))
+    assert tables.dealt(data, 389, "host", "time").rdd.getNumPartitions() == 39
+    assert tables.dealt(data, 80, "host") is data
+    many = incidents.silence_warnings(data, hosts(spark, "h1", "h2"), [DISK], TEN)
+    assert "hashpartitioning(host" in many._jdf.queryExecution().toString()
+    assert ", 39)" in many._jdf.queryExecution().toString()
+    monkeypatch.undo()
+    assert rows(many) == rows(incidents.silence_warnings(
+        data, hosts(spark, "h1", "h2"), [DISK], TEN))
