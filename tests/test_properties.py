@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import utc
 from fleetlens.operators import history, ingest, logs, points, store, upsert
 from fleetlens.operators.replay import findings_over_time
-from fleetlens.plans import checks as check_jobs
+from fleetlens.plans import agent, checks as check_jobs
+from fleetlens.sources import tables
 from fleetlens.sources.rules import DEFAULT_RULES
 from fleetlens.sources.tables import read_table, stream_table
 from fleetlens.sources.topic import from_kafka_rows, line_files
@@ -245,3 +246,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = points.latest_series_values(pts, check_jobs.AS_OF)
     b = points.latest_series_values(pts.repartition(7, "seq"), check_jobs.AS_OF)
     assert same_rows(spark_rows(a), spark_rows(b))
+
+
+def test_exported_lines_are_dealt_to_enough_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    time = utc("2024-05-06 09:30:05")
+    rows = {"mount_snapshots": [(f"h{i}", time, "/x", "xfs", "5%", "6%", True, "rw")
+                                for i in range(100)],
+            "process_snapshots": [(f"h{i}", time, "<defunct>") for i in range(100)] * 2,
+            "collection_runs": [(f"h{i}", time, True) for i in range(100)]}
+    for name in [*rows, "log_lines", "log_offsets"]:
+        spark.createDataFrame(rows.get(name, []), tables.SCHEMAS[name]).write.parquet(
+            f"{tmp_path}/{name}.parquet")
+    found = agent.agent_line_export_job(spark, str(tmp_path))
+    assert len(found.inputFiles()) > 20
+    assert sorted(r.line for r in found.collect()) == sorted(
+        f"host-health|h{i}|20240506093000|{rest}" for i in range(100)
+        for rest in ["fs_usage|0.05|/x", "inode_usage|0.06|/x", "disk_status|0|/x",
+                     "zombie_cnt|2", "memory_ce_cnt|0"])
