@@ -126,6 +126,30 @@ def test_late_records_hide_and_raise_findings(spark):
     assert find(data.where(F.col("ingest_time") <= F.lit(TEN))) == []
 
 
+def test_misjudged_findings_read_each_record_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def line(offset, arrives, host, item, value):
+        stamp = at(-1).strftime("%Y%m%d%H%M%S")
+        return 0, offset, at(arrives), f"host-health|{host}|{stamp}|{item}|{value}|/x"
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    # The host is silent unless it has points of both items.
+    beats = Rule("BEATS", "check_server", "zombie_cnt", None, 10)
+    some = [line(1, 0, "a", "disk_status", 0), line(2, 4, "a", "zombie_cnt", 0),
+            line(3, 4, "b", "disk_status", 0), line(4, 0, "c", "disk_status", 1),
+            line(5, 0, "c", "zombie_cnt", 1), line(5, 0, "c", "zombie_cnt", 1),
+            (0, 6, at(0), ""), (0, 7, at(0), "host-health||20240506095900|disk_status|1|/x")]
+    data = spark.createDataFrame(spark.sparkContext.parallelize(some).map(counted), METRIC_LINES)
+    assert rows(misjudged.misjudged_findings(
+        data, "host-health", hosts(spark, "a", "b", "c", None), [ABSENT, DISK, beats], TEN, TEN,
+        timedelta(minutes=10))) == [(TEN, "check_server", "a", None, None, "false_alarm")]
+    assert read.value == len(some)
+
+
 def test_tasks_get_no_more_rows_in_larger_tables(spark, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
     data = points(spark, *((f"h{m % 7}", -m, "disk_status", m % 2.0, "/x") for m in range(11, 400)))
