agent_file_backfill: group merged points once instead of twice

Symptom: agent_file_backfill shuffled 865 MB for 0.02 GB of tables.
Evidence: each merge into the point store first grouped the batch by point and then grouped the outcome again together with the stored points; for the first merge alone these were two shuffles of 123 and 122 MB for the same rows.
Fix: a merge keeps the batch's finite points as they are and groups them once, together with the stored ones. All merges into the point store share this.
Effect: at 1 GB of input CPU 1568 -> 1467 s, shuffle 8.24 -> 6.82 GB, spill 0.01 -> 0.02 GB, read 1.04 -> 1.03 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 872 -> 1007 MB; at 6 GB of input CPU 7657 -> 5603 s, shuffle 44.26 -> 36.42 GB, spill 12.40 -> 12.54 GB, read 6.56 -> 6.55 GB, longest task 58 -> 52 s, peak JVM execution memory of a task 2114 -> 2312 MB; with hot keys, at 1 GB of input CPU 1392 -> 812 s, shuffle 6.94 -> 5.73 GB, spill 0.36 -> 0.53 GB, read 0.87 -> 0.87 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 2517 -> 2215 MB.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import is_finite
 from fleetlens.operators.keyed import merge_parts, read_parts
-from fleetlens.operators.points import POINT_COLUMNS, POINT_KEY, SERIES_KEY, dedupe_points
+from fleetlens.operators.points import (POINT_COLUMNS, POINT_KEY, SERIES_KEY, dedupe_points,
+                                        finite_points)
 from fleetlens.operators.store import replace_partitions, stored_points, with_date
 
 CURRENT_VALUES = (
@@ -40,8 +41,11 @@ def _in_partitions(spark: SparkSession, table: DataFrame, touched: list[tuple])
 
 
 def merge_points(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Merge points into the store at ``path`` keeping the highest seq per series point."""
-    incoming = with_date(dedupe_points(batch)).checkpoint()
+    """Merge points into the store at ``path`` keeping the highest seq per series point.
+
+    Repeated writes within the batch collapse in the same grouping that compares it with the store.
+    """
+    incoming = with_date(finite_points(batch).select(*POINT_COLUMNS)).checkpoint()
     touched = _touched(incoming, ["item", "date"])
     if not touched:
         return

@@ -220,6 +220,26 @@ def test_modules_named_in_logs(spark):
         ("a", None, 2, 6, at(3), at(4)), ("a", "C", 1, 9, at(7), at(7))], key=repr)
 
 
+def test_a_merge_groups_its_batch_only_with_the_store(spark, tmp_path, monkeypatch):
+    path, kept = str(tmp_path), []
+    first = points(spark, (1, "a", at(0), "fs_usage", 0.5, None), (3, "a", at(0), "fs_usage", 0.6, None),
+                   (4, "a", at(0), "fs_usage", float("nan"), None), (1, None, at(0), "fs_usage", 0.1, "/"))
+    checkpoint = type(first).checkpoint
+
+    def watched(frame, *options):
+        kept.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame, *options)
+
+    monkeypatch.setattr(type(first), "checkpoint", watched)
+    upsert.merge_points(spark, first, path)
+    upsert.merge_points(spark, points(
+        spark, (2, "a", at(0), "fs_usage", 0.7, None), (5, None, at(0), "fs_usage", 0.2, "/"),
+        (5, None, at(0), "fs_usage", 0.2, "/"), (6, "b", at(0), "zombie_cnt", None, None)), path)
+    assert rows(store.read_points(spark, path), "seq", "host", "item_value") == [
+        (3, "a", 0.6), (5, None, 0.2)]
+    assert len(kept) == 2 and not any("Exchange" in plan for plan in kept)
+
+
 def test_a_stopped_merge_leaves_the_stored_points(spark, tmp_path, stop_at):
     path = str(tmp_path)
     old, new = (1, "a", at(0), "fs_usage", 0.5, "/"), (2, "a", at(1), "fs_usage", 0.6, "/")
