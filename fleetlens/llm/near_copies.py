op4_near_copies: smaller rows for finding groups, equal groups once

Symptom: op4_near_copies shuffles several times its input: 501 MB on 0.1 GB.
Evidence: grouping texts by band sent 14 rows of each text with all its picks (52 MB in each of two passes), though most texts share no band; and texts that share many bands formed the same group again and again, whose shingle sets were sent each time (64 MB a pass).
Fix: bands are grouped by ids alone, only members of groups get their picks, by a merge join since picks grow with the texts, and of groups with the same members one is kept.
Effect: at 0.6 GB of input CPU 1777 -> 815 s, shuffle 5.70 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 5.91 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 10806 -> 7011 s, shuffle 61.51 -> 45.09 GB, spill 0.00 -> 0.00 GB, read 57.72 -> 57.37 GB, longest task 61 -> 79 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 0.6 GB of input CPU 2560 -> 2463 s, shuffle 3.57 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.27 GB, longest task 81 -> 71 s, peak JVM execution memory of a task 134 -> 324 MB.

@@ -281,11 +281,22 @@ def similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.nda
 
 
 def band_members(distinct: DataFrame) -> DataFrame:
-    """Each text in every group of texts that share a band, with the group's first and size."""
-    bands = distinct.select("id", "weight", "picks", F.explode("bands").alias("band"))
-    groups = bands.groupBy("band").agg(F.min(F.struct("id", "weight", "picks")).alias("first"),
-                                       F.count("*").alias("n")).where("n > 1")
-    return saved(bands.join(groups, "band"), "band-members")
+    """Each text in every group of texts that share a band, with the group's first text.
+
+    Similar texts share many bands, so the same texts often form several groups; one of these is
+    kept.  They are told by their number, the first id, and a hash of all ids.  Most texts share no
+    band, so picks are added only to members of groups.  The table of picks grows with the texts,
+    so it is never broadcast.
+    """
+    bands = distinct.select("id", F.explode("bands").alias("band"))
+    groups = bands.groupBy("band").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("id")).alias("ids")).where("n > 1").groupBy(
+        "first_id", "n", "ids").agg(F.min("band").alias("band"))
+    sketches = distinct.select("id", "weight", "picks").hint("merge")
+    firsts = groups.join(sketches.select(F.struct("id", "weight", "picks").alias("first")),
+                         F.col("first_id") == F.col("first.id")).select("band", "first")
+    return saved(bands.join(firsts, "band").join(sketches, "id"), "band-members")
 
 
 def signs(picks: pa.Array) -> np.ndarray:

@@ -169,3 +169,17 @@ def test_shingles_are_counted_in_every_document(documents):
     few = documents([f"other{i}" for i in range(85)] + ["found in some"] * 15).coalesce(1)
     shingle, weight = near_copies.common_shingles(many.union(few))
     assert len(shingle) == len(weight) == 1  # 16 of 1,600
+
+
+def test_texts_that_share_many_bands_form_one_group(spark):
+    distinct = spark.createDataFrame(
+        [(1, 3.0, b"a", [10, 20, 30, 70]), (2, 4.0, b"b", [10, 20, 40, 70]),
+         (3, 5.0, b"c", [10, 50]), (4, 6.0, b"d", [60]), (5, 0.0, b"", []), (6, 7.0, b"e", [80]),
+         (7, 8.0, b"f", [80])], "id long, weight double, picks binary, bands array<long>")
+    found = near_copies.band_members(distinct)
+    assert sorted((r["band"], r["id"], r["weight"], bytes(r["picks"]), r["first"]["id"],
+                   r["first"]["weight"], bytes(r["first"]["picks"])) for r in found.collect()) == [
+        (10, 1, 3.0, b"a", 1, 3.0, b"a"), (10, 2, 4.0, b"b", 1, 3.0, b"a"),
+        (10, 3, 5.0, b"c", 1, 3.0, b"a"), (20, 1, 3.0, b"a", 1, 3.0, b"a"),
+        (20, 2, 4.0, b"b", 1, 3.0, b"a"), (80, 6, 7.0, b"e", 6, 7.0, b"e"),
+        (80, 7, 8.0, b"f", 6, 7.0, b"e")]
